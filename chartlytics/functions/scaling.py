@@ -35,12 +35,15 @@ def min_max_scale(
     return out.drop(*[f"__min_{c}" for c in cols], *[f"__max_{c}" for c in cols])
 
 
-def standardize(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:
+def standardize(
+    df: DataFrame, cols: Sequence[str], prefix: str = "z_", fit_on: DataFrame | None = None
+) -> DataFrame:
     """Z-scores with the mean and population standard deviation of each column.
 
-    Statistics skip nulls; a null value stays null; a zero deviation gives 0.
+    Statistics skip nulls and come from ``fit_on`` (default ``df`` itself); a
+    null value stays null; a zero deviation gives 0.
     """
-    stats = df.agg(
+    stats = (df if fit_on is None else fit_on).agg(
         *[F.avg(F.col(c).cast("double")).alias(f"__mu_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"__sd_{c}") for c in cols],
     )
