@@ -6,10 +6,10 @@ more than once. ``first_credits`` keeps the first-delivered row (smallest
 the first of those per market, title, track and day, so the first-listed
 artist of the first delivery describes the entry.
 
-Both steps group on keys that contain (market, id, chart_date), so the rows
-are hash-partitioned on those three columns once and both windows run inside
-that partitioning without another shuffle. ``row_number() == 1`` lets Spark
-apply a per-partition group limit before sorting.
+Both steps group on keys that contain (market, id), so rows hash-partitioned
+on (market, id) (as :func:`chartlytics.sources.feed.valid_credits` leaves
+them) run both windows without another shuffle. ``row_number() == 1`` lets
+Spark apply a per-partition group limit before sorting.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def first_per(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("src_p
 
 def first_credits(valid: DataFrame) -> DataFrame:
     """First-delivered credit row per (market, id, chart_date, artist)."""
-    return first_per(valid.repartition("market", "id", "chart_date"), CREDIT_KEYS)
+    return first_per(valid, CREDIT_KEYS)
 
 
 def chart_entries(valid: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

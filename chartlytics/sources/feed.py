@@ -69,10 +69,13 @@ def failure_reason(chart_date: Column | None = None) -> Column:
 def classify_credits(raw: DataFrame) -> DataFrame:
     """Collapse exact repeats and add ``chart_date`` and ``status`` to every row.
 
-    Exact repeats are identical in every column, so a distinct over all
-    columns collapses them with a map-side partial aggregate.
+    Rows are hash-partitioned by (market, id) once. Exact repeats are
+    identical in every column, so they meet in one partition and the distinct
+    needs no further shuffle; the same partitioning serves every later
+    per-track step (entry de-duplication, track sums, per-track lag windows).
+    A track's rows are bounded by its chart days, so no partition key is hot.
     """
-    rows = raw.select(*RAW_COLUMNS).dropDuplicates()
+    rows = raw.select(*RAW_COLUMNS).repartition("market", "id").dropDuplicates()
     return rows.withColumn("chart_date", parse_chart_date("date")).withColumn(
         "status", failure_reason(F.col("chart_date"))
     )
@@ -120,7 +123,11 @@ def _stored_schema() -> T.StructType:
 def read_clean_credits(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean credit table written by :func:`ingest_chart_feed`."""
     stored = spark.read.schema(_stored_schema()).parquet(table_dir)
-    return stored.filter(F.col("status") == VALID).select(*CREDIT_COLUMNS)
+    return (
+        stored.filter(F.col("status") == VALID)
+        .select(*CREDIT_COLUMNS)
+        .repartition("market", "id")
+    )
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
