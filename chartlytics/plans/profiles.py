@@ -97,13 +97,14 @@ def density_histogram(spark: SparkSession, folder: str, bins: int = 100) -> Data
 
 
 DEBUTS_CTE = """
-debuts AS (
+debut_rows AS (
   SELECT market, title,
-         arg_min(chart_date, (chart_date, src_pos)) AS debut_date,
-         arg_min(rank, (chart_date, src_pos)) AS debut_rank,
-         arg_min(points_total, (chart_date, src_pos)) AS debut_points,
-         arg_min(id, (chart_date, src_pos)) AS debut_id
+         arg_min({'d': chart_date, 'r': rank, 'p': points_total, 'i': id}, (chart_date, src_pos)) AS row
   FROM valid GROUP BY market, title
+),
+debuts AS (
+  SELECT market, title, row.d AS debut_date, row.r AS debut_rank, row.p AS debut_points, row.i AS debut_id
+  FROM debut_rows
 )"""
 
 DENSITY_HISTOGRAM_SQL = with_ctes(
@@ -247,13 +248,12 @@ def last_appearances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EXITS_CTE = """
-exits AS (
+exit_rows AS (
   SELECT market, title,
-         arg_min(chart_date, (-(chart_date - DATE '1970-01-01'), src_pos)) AS exit_date,
-         arg_min(rank, (-(chart_date - DATE '1970-01-01'), src_pos)) AS exit_rank,
-         arg_min(points_total, (-(chart_date - DATE '1970-01-01'), src_pos)) AS exit_points
+         arg_min({'d': chart_date, 'r': rank, 'p': points_total}, (-(chart_date - DATE '1970-01-01'), src_pos)) AS row
   FROM valid GROUP BY market, title
-)"""
+),
+exits AS (SELECT market, title, row.d AS exit_date, row.r AS exit_rank, row.p AS exit_points FROM exit_rows)"""
 
 LAST_APPEARANCES_SQL = with_ctes(VALID_CREDITS_CTE, EXITS_CTE, body="SELECT * FROM exits")
 

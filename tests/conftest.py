@@ -62,6 +62,22 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v, digits: int = 6):
+    """Comparable form of a value: rounded floats, naive timestamps, tuples."""
+    return _norm(v, digits)
+
+
+def exact(v):
+    """Comparable form of a value keeping full float precision."""
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(exact(x) for x in v)
+    return v
+
+
+def _norm(v, digits: int = 6):
     """Comparable form of a value: rounded floats, naive timestamps, tuples."""
     if isinstance(v, float):
         if math.isnan(v):
@@ -70,11 +86,32 @@ def norm(v, digits: int = 6):
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     return v
 
 
 def rows_of(values, digits: int = 6) -> list:
     return sorted((tuple(norm(x, digits) for x in r) for r in values), key=repr)
+
+
+def _exact_part(row) -> tuple:
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def same_rows(got, expected, rel: float = 1e-9) -> bool:
+    """Row multisets equal, floats within a relative tolerance (summation order differs)."""
+    if len(got) != len(expected):
+        return False
+    key = lambda r: repr(_exact_part(r)) + repr([round(v, 4) for v in r if isinstance(v, float)])
+    for a, b in zip(sorted(got, key=key), sorted(expected, key=key)):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True
