@@ -302,16 +302,20 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r and pairwise-complete n for every ordered pair of columns, in long form.
 
     Booleans count as 0/1. r is null when n < 2 or a column is constant on the
-    pair's rows. One aggregation computes every pair.
+    pair's rows (a guarded division, so ANSI mode never raises). One
+    aggregation computes every pair.
     """
     xs = {c: F.col(c).cast("double") for c in cols}
     aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     for k, (a, b) in enumerate(pairs):
         both = xs[a].isNotNull() & xs[b].isNotNull()
+        xa, xb = F.when(both, xs[a]), F.when(both, xs[b])
         aggs += [
             F.count_if(both).cast("long").alias(f"n{k}"),
-            F.corr(xs[a], xs[b]).alias(f"r{k}"),
+            F.try_divide(
+                F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)
+            ).alias(f"r{k}"),
         ]
     wide = df.agg(*aggs)
     structs = []
