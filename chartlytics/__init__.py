@@ -7,7 +7,7 @@ time-ordered backtests of Spark ML classifiers that predict whether an entry
 will be popular next month.
 
 Every operator is a function from DataFrames to a DataFrame; nothing is
-collected to the driver except bounded category lists.
+collected to the Spark driver except bounded category lists.
 """
 
 __version__ = "0.1.0"

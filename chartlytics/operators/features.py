@@ -11,7 +11,7 @@ Order of work, all within each market:
    convert chart and release dates to epoch seconds.
 
 Artist-level inputs are computed from every valid credit row, duplicates
-included, before de-duplication, which is what the published features use.
+included, before de-duplication: these features describe the whole feed, not single entries.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
 """Classifiers of next-month popularity: design matrix, backtests, tuning, forecasts.
 
 The design matrix is built once (standardized over all prepared rows, as the
-published backtests do) and persisted; each expanding fold is a filter on
+the backtests are defined) and persisted; each expanding fold is a filter on
 ``position``, and each fit is a distributed Spark ML job. Metrics for every
 (model, fold) come from one evaluation pass over the unioned predictions.
 
-Model presets map the published model list onto Spark ML:
+Model presets map the supported model list onto Spark ML:
 
 * ``random_forest``: 100 trees, Gini, sqrt of the features per split, depth
   up to Spark's limit of 30, seed 42;
@@ -420,7 +420,7 @@ def gaussian_nb_parameters(positioned: DataFrame, n_splits: int = 5, smoothing:
 
 # --- grid search ------------------------------------------------------------------
 
-# Published search grids, in listed order; the last parameter varies fastest.
+# Default search grids, in listed order; the last parameter varies fastest.
 GRIDS = {
     "random_forest": {
         "trees": [100, 200, 300],

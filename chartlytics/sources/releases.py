@@ -83,7 +83,7 @@ def upsert_release_dates(crawls: DataFrame, existing: DataFrame | None = None) -
     """Merge crawls into an existing release table (or an empty one).
 
     Returns the stored form (release columns plus ``seen_at``); select
-    :data:`RELEASE_COLUMNS` for the published table.
+    :data:`RELEASE_COLUMNS` for the release table users read.
     """
     candidates = _crawl_candidates(crawls)
     if existing is not None:
@@ -92,7 +92,7 @@ def upsert_release_dates(crawls: DataFrame, existing: DataFrame | None = None) -
 
 
 def release_dates(crawls: DataFrame) -> DataFrame:
-    """The published per-track release table computed from every crawl."""
+    """The per-track release table users read, computed from every crawl."""
     return upsert_release_dates(crawls).select(*RELEASE_COLUMNS)
 
 
