@@ -236,3 +236,18 @@ def test_grid_search_marks_one_best(spark, small):
     best = max(got, key=lambda r: r["score"])
     assert best["is_best"] or best["score"] == [r for r in got if r["is_best"]][0]["score"]
     assert "logistic_regression" in refits
+
+
+def test_auc_matches_pairwise_count_on_continuous_scores(spark):
+    from chartlytics.operators import evaluate as EV
+
+    rng = np.random.default_rng(5)
+    n = 400
+    labels = (rng.random(n) < 0.4).astype(int)
+    scores = np.round(rng.normal(labels * 0.8, 1.0), 3)
+    rows = [("g", int(y), int(s > 0.4), float(s)) for y, s in zip(labels, scores)]
+    pred = spark.createDataFrame(rows, "g string, label int, prediction int, score double")
+    got = EV.roc_auc(pred, ["g"], buckets=16).collect()[0]["auc"]
+    pos, neg = scores[labels == 1], scores[labels == 0]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    assert got == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
