@@ -231,6 +231,33 @@ def feature_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return PR.correlation_matrix(prepared, cols)
 
 
+def _correlation_sql() -> str:
+    from chartlytics.plans.chart import PREPARE_CHART_FEATURES_SQL
+    from chartlytics.schema import CONTINENTS
+
+    cols = CORRELATION_COLUMNS + ["continent_" + c.lower().replace(" ", "_") for c in CONTINENTS]
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    aggs = ", ".join(
+        f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n{k}, corr({a}, {b}) AS r{k}"
+        for k, (a, b) in enumerate(pairs)
+    )
+    rows = []
+    for k, (a, b) in enumerate(pairs):
+        r = f"CASE WHEN n{k} < 2 OR isnan(r{k}) THEN NULL ELSE r{k} END"
+        rows.append(f"SELECT '{a}' AS x, '{b}' AS y, n{k} AS n, {r} AS r FROM agg")
+        if a != b:
+            rows.append(f"SELECT '{b}' AS x, '{a}' AS y, n{k} AS n, {r} AS r FROM agg")
+    return (
+        "WITH prepared AS MATERIALIZED (\n" + PREPARE_CHART_FEATURES_SQL.strip() + "\n),\n"
+        + f"p AS (SELECT {casts} FROM prepared),\nagg AS MATERIALIZED (SELECT {aggs} FROM p)\n"
+        + _union(rows)
+    )
+
+
+FEATURE_CORRELATION_MATRIX_SQL = _correlation_sql()
+
+
 # --- lifecycle --------------------------------------------------------------
 
 
