@@ -452,35 +452,45 @@ def grid_search(
     grids: dict | None = None,
     k: int = 5,
     inner_col: str = "inner_fold",
+    parallelism: int = 4,
 ) -> tuple[DataFrame, dict]:
     """Exhaustive search by mean inner-fold accuracy; the best candidate is refit on all rows.
 
     ``rows`` carry features, label and an ``inner_col`` fold number 1..k.
     Returns the (model, params, score, is_best) table and the refit models.
+    Every (candidate, inner fold) fit is an independent Spark job; up to
+    ``parallelism`` of them run at once. Ties go to the first candidate in
+    listed order.
     """
     spark = rows.sparkSession
     grids = grids or GRIDS
     data = with_vectors(rows).persist(StorageLevel.MEMORY_AND_DISK)
     results, refits = [], {}
-    for name, grid in grids.items():
-        scores = []
-        for cand in candidates(grid):
-            accs = []
-            for j in range(1, k + 1):
-                train = data.filter(F.col(inner_col) != j)
-                test = data.filter(F.col(inner_col) == j)
-                model = make_estimator(name, train.count(), cand).fit(train)
-                acc = (
-                    model.transform(test)
-                    .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
-                    .first()["a"]
-                )
-                accs.append(acc if acc is not None else 0.0)
-            scores.append((cand, float(np.mean(accs))))
-        best = max(range(len(scores)), key=lambda i: (scores[i][1], -i))
-        for i, (cand, score) in enumerate(scores):
-            results.append((name, {kk: str(v) for kk, v in cand.items()}, score, i == best))
-        refits[name] = make_estimator(name, data.count(), scores[best][0]).fit(data)
-    data.unpersist()
+
+    def inner_accuracy(task) -> float:
+        name, cand, j = task
+        train = data.filter(F.col(inner_col) != j)
+        test = data.filter(F.col(inner_col) == j)
+        model = make_estimator(name, train.count(), cand).fit(train)
+        acc = (
+            model.transform(test)
+            .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
+            .first()["a"]
+        )
+        return acc if acc is not None else 0.0
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for name, grid in grids.items():
+                cands = candidates(grid)
+                tasks = [(name, cand, j) for cand in cands for j in range(1, k + 1)]
+                accs = list(pool.map(inner_accuracy, tasks))
+                scores = [float(np.mean(accs[i * k : (i + 1) * k])) for i in range(len(cands))]
+                best = max(range(len(cands)), key=lambda i: (scores[i], -i))
+                for i, cand in enumerate(cands):
+                    results.append((name, {kk: str(v) for kk, v in cand.items()}, scores[i], i == best))
+                refits[name] = make_estimator(name, data.count(), cands[best]).fit(data)
+    finally:
+        data.unpersist()
     schema = "model string, params map<string,string>, score double, is_best boolean"
     return spark.createDataFrame(results, schema), refits

@@ -238,6 +238,34 @@ def test_grid_search_marks_one_best(spark, small):
     assert "logistic_regression" in refits
 
 
+def test_grid_search_matches_one_fit_at_a_time_and_ties_go_first(spark, small):
+    prepared = chart.prepared_features(spark, small)
+    rows = FO.time_positions(M.design_matrix(prepared)).withColumn(
+        "inner_fold", (F.col("position") % 5 + 1).cast("int")
+    )
+    # min_split 1 and 2 both give a minimum leaf size of 1, so each depth has a tied pair.
+    grids = {"decision_tree": {"max_depth": [2, 4], "min_split": [2, 1]}}
+    results, _ = M.grid_search(rows, grids, parallelism=4)
+    got = {
+        (r["params"]["max_depth"], r["params"]["min_split"]): (r["score"], r["is_best"])
+        for r in results.collect()
+    }
+    data = M.with_vectors(rows)
+    for cand in M.candidates(grids["decision_tree"]):
+        accs = []
+        for j in range(1, 6):
+            train = data.filter(F.col("inner_fold") != j)
+            test = data.filter(F.col("inner_fold") == j)
+            model = M.make_estimator("decision_tree", train.count(), cand).fit(train)
+            pdf = model.transform(test).select("prediction", "label").toPandas()
+            accs.append(float((pdf["prediction"] == pdf["label"]).mean()))
+        assert got[(str(cand["max_depth"]), str(cand["min_split"]))][0] == pytest.approx(np.mean(accs))
+    for depth in ("2", "4"):
+        assert got[(depth, "2")][0] == got[(depth, "1")][0]
+        assert not got[(depth, "1")][1]
+    assert sum(best for _, best in got.values()) == 1
+
+
 def test_auc_matches_pairwise_count_on_continuous_scores(spark):
     from chartlytics.operators import evaluate as EV
 
