@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.schema import AUDIO_FEATURES
@@ -145,13 +145,20 @@ def frequency(df: DataFrame, col: str, by: Sequence[str] = (), value_name: str |
     """Count and share of each value of ``col`` within ``by`` groups; null is its own value."""
     name = value_name or col
     counts = df.groupBy(*by, F.col(col).alias(name)).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(*by)) if by else F.sum("n").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("n") / total)
+    return share_table(counts, by)
 
 
 def share_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``share = n / sum(n)`` within ``by`` to a table of counts (one row per value)."""
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*by)))
+    """Add ``share = n / sum(n)`` within ``by`` to a table of counts (one row per value).
+
+    Group totals are a grouped aggregate joined back rather than a window, so
+    a group with very many distinct values is never sorted into one task;
+    without groups the single total row is broadcast.
+    """
+    by = list(by)
+    totals = counts.groupBy(*by).agg(F.sum("n").alias("__total"))
+    joined = counts.join(totals, by, "inner") if by else counts.crossJoin(F.broadcast(totals))
+    return joined.select(*counts.columns, (F.col("n") / F.col("__total")).alias("share"))
 
 
 def _group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
