@@ -257,3 +257,21 @@ def longest_chart_stay(valid: DataFrame) -> DataFrame:
     return spans.join(longest, ["market", "stay_days"], "left_semi").select(
         "market", "title", "artists", "first_date", "last_date", "stay_days"
     )
+
+
+def track_lifecycle_summary(valid: DataFrame, top_rank: int = 50) -> DataFrame:
+    """Per market and track: first and last chart day, span, days charted, best rank, top-50 days.
+
+    Credit rows first collapse to one row per track and day (its best rank
+    that day), so a multi-artist track counts each day once; both steps group
+    within the (market, id) keys and need no distinct count.
+    """
+    days = valid.groupBy("market", "id", "chart_date").agg(F.min("rank").alias("__best"))
+    return days.groupBy("market", "id").agg(
+        F.min("chart_date").alias("first_date"),
+        F.max("chart_date").alias("last_date"),
+        F.datediff(F.max("chart_date"), F.min("chart_date")).alias("span_days"),
+        F.count(F.lit(1)).alias("days_charted"),
+        F.min("__best").alias("best_rank"),
+        F.count_if(F.col("__best") <= top_rank).alias("top50_days"),
+    )

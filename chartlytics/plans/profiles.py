@@ -541,3 +541,19 @@ LONGEST_CHART_STAY_SQL = with_ctes(
 )
 SELECT * FROM s WHERE stay_days = (SELECT max(stay_days) FROM s s2 WHERE s2.market = s.market)""",
 )
+
+
+def track_lifecycle_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each track's chart life per market: first and last day, span, days charted, best rank, top-50 days."""
+    return L.track_lifecycle_summary(valid_rows(spark, folder))
+
+
+TRACK_LIFECYCLE_SUMMARY_SQL = with_ctes(
+    VALID_CREDITS_CTE,
+    body="""
+, d AS (SELECT market, id, chart_date, min(rank) AS best FROM valid GROUP BY ALL)
+SELECT market, id, min(chart_date) AS first_date, max(chart_date) AS last_date,
+       CAST(max(chart_date) - min(chart_date) AS INTEGER) AS span_days,
+       count(*) AS days_charted, min(best) AS best_rank, count_if(best <= 50) AS top50_days
+FROM d GROUP BY ALL""",
+)

@@ -165,3 +165,26 @@ def test_auc_with_ties_and_single_class(spark):
     got = {r["g"]: r["auc"] for r in EV.roc_auc(pred, ["g"]).collect()}
     assert got["g"] == pytest.approx(0.875)
     assert got["h"] is None
+
+
+def test_track_lifecycle_summary_hand_case(spark):
+    valid = valid_credits(raw_rows(spark, PIPELINE_ROWS))
+    got = {
+        r["id"]: (
+            r["first_date"].isoformat(),
+            r["last_date"].isoformat(),
+            r["span_days"],
+            r["days_charted"],
+            r["best_rank"],
+            r["top50_days"],
+        )
+        for r in L.track_lifecycle_summary(valid).collect()
+    }
+    # A two-artist day and a repeated row each count as one chart day.
+    assert got == {
+        "t1": ("2023-01-31", "2023-02-01", 1, 2, 1, 1),
+        "t2": ("2023-01-31", "2023-03-01", 29, 2, 50, 1),
+        "t3": ("2023-02-01", "2023-02-01", 0, 1, 181, 0),
+        "t4": ("2023-05-31", "2023-05-31", 0, 1, 2, 1),
+        "t5": ("2023-01-31", "2023-02-01", 1, 2, 199, 0),
+    }
