@@ -466,12 +466,14 @@ def grid_search(
     grids = grids or GRIDS
     data = with_vectors(rows).persist(StorageLevel.MEMORY_AND_DISK)
     results, refits = [], {}
+    sizes = {r[inner_col]: r["n"] for r in data.groupBy(inner_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
 
     def inner_accuracy(task) -> float:
         name, cand, j = task
         train = data.filter(F.col(inner_col) != j)
         test = data.filter(F.col(inner_col) == j)
-        model = make_estimator(name, train.count(), cand).fit(train)
+        model = make_estimator(name, total - sizes.get(j, 0), cand).fit(train)
         acc = (
             model.transform(test)
             .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
@@ -489,7 +491,7 @@ def grid_search(
                 best = max(range(len(cands)), key=lambda i: (scores[i], -i))
                 for i, cand in enumerate(cands):
                     results.append((name, {kk: str(v) for kk, v in cand.items()}, scores[i], i == best))
-                refits[name] = make_estimator(name, data.count(), cands[best]).fit(data)
+                refits[name] = make_estimator(name, total, cands[best]).fit(data)
     finally:
         data.unpersist()
     schema = "model string, params map<string,string>, score double, is_best boolean"
