@@ -214,9 +214,14 @@ def with_vectors(dm: DataFrame) -> DataFrame:
 
 
 def class1_score(pred: DataFrame, model_name: str) -> F.Column:
-    """Class-1 probability, or the decision value for margin classifiers."""
-    col = "rawPrediction" if model_name == "svm" else "probability"
-    return vector_to_array(F.col(col))[1]
+    """Class-1 probability, or the decision value for margin classifiers.
+
+    A tree or naive Bayes model fitted on class-0 rows only has a one-element
+    probability vector; its class-1 probability is 0.
+    """
+    if model_name == "svm":
+        return F.get(vector_to_array(F.col("rawPrediction")), 1)
+    return F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
 
 
 # --- random Fourier features for the Gaussian-kernel SVM ---------------------------

@@ -12,7 +12,7 @@ from chartlytics.operators import folds as FO
 from chartlytics.operators import models as M
 from chartlytics.operators import splines
 from chartlytics.operators import timeseries as TS
-from chartlytics.plans import chart, profiles, series
+from chartlytics.plans import chart, modeling, profiles, series
 from chartlytics.session import new_run_dir
 from chartlytics.sources import feed, releases
 from conftest import rows_of
@@ -279,3 +279,80 @@ def test_auc_matches_pairwise_count_on_continuous_scores(spark):
     pos, neg = scores[labels == 1], scores[labels == 0]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert got == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+
+
+def test_nested_grid_search_marks_the_top_score_per_fold(spark, small):
+    grids = {
+        "logistic_regression": {"C": [0.1, 1], "penalty": ["l2"]},
+        "decision_tree": {"max_depth": [2, 4]},
+    }
+    out = modeling.nested_grid_search(spark, small, grids=grids).collect()
+    assert {r["scheme"] for r in out} == {"all"}
+    groups = {}
+    for r in out:
+        groups.setdefault((r["model"], r["fold"]), []).append(r)
+    assert sorted(groups) == sorted((m, f) for m in grids for f in range(1, 6))
+    for (model, _), rows in groups.items():
+        assert len(rows) == 2
+        assert sum(r["is_best"] for r in rows) == 1
+        best = [r for r in rows if r["is_best"]][0]
+        assert best["score"] == max(r["score"] for r in rows)
+        assert all(0.0 <= r["score"] <= 1.0 for r in rows)
+        listed = [{k: str(v) for k, v in c.items()} for c in M.candidates(grids[model])]
+        if rows[0]["score"] == rows[1]["score"]:
+            assert best["params"] == listed[0]
+
+
+def test_recursive_forecast_steps_and_fixed_point(spark, small):
+    out = modeling.recursive_forecast(spark, small, model="decision_tree").collect()
+    by_key = {(r["market"], r["id"], r["step"]): r for r in out}
+    assert len(by_key) == len(out)
+    tracks = {(m, i) for m, i, _ in by_key}
+    assert len(out) == 3 * len(tracks)
+    prepared = chart.prepared_features(spark, small)
+    last = {r["market"]: r["m"] for r in prepared.groupBy("market").agg(F.max(F.trunc("chart_date", "month")).alias("m")).collect()}
+    in_last = prepared.filter(F.trunc("chart_date", "month") == F.lit(list(last.values())[0]))
+    assert tracks == {(r["market"], r["id"]) for r in in_last.select("market", "id").distinct().collect()}
+    observed = {}
+    for r in in_last.orderBy(F.col("chart_date").desc(), "title").collect():
+        observed.setdefault((r["market"], r["id"]), r["popularity"])
+    for (market, track) in tracks:
+        steps = [by_key[(market, track, h)] for h in (1, 2, 3)]
+        for h, r in enumerate(steps, start=1):
+            m = last[market]
+            assert r["month"] == dt.date(m.year + (m.month + h - 1) // 12, (m.month + h - 1) % 12 + 1, 1)
+            assert r["prediction"] in (0, 1) and 0.0 <= r["probability"] <= 1.0
+        # A prediction equal to the fed value leaves the next step's features unchanged.
+        if steps[0]["prediction"] == observed[(market, track)]:
+            assert steps[1]["prediction"] == steps[0]["prediction"]
+            assert steps[1]["probability"] == pytest.approx(steps[0]["probability"])
+        if steps[1]["prediction"] == steps[0]["prediction"]:
+            assert steps[2]["prediction"] == steps[1]["prediction"]
+
+
+def test_ablation_schemes_share_periods_and_supports(spark, small):
+    prepared = chart.prepared_features(spark, small)
+    seen = {}
+    for scheme in M.SCHEMES:
+        positioned = FO.time_positions(M.design_matrix(prepared, scheme)).cache()
+        rows = M.backtest(positioned, ["gaussian_nb", "logistic_regression"], scheme).collect()
+        positioned.unpersist()
+        assert {r["scheme"] for r in rows} == {scheme}
+        seen[scheme] = {
+            (r["model"], r["fold"], r["label"]): (r["train_start"], r["train_end"], r["test_start"], r["test_end"], r["value"])
+            for r in rows
+            if r["metric"] == "support"
+        }
+    assert seen["all"] and seen["all"] == seen["no_audio"] == seen["no_artist"]
+
+
+def test_backtest_of_single_class_training_sets(spark, small):
+    prepared = chart.prepared_features(spark, small)
+    positioned = FO.time_positions(M.design_matrix(prepared)).withColumn("label", F.lit(0.0)).cache()
+    out = M.backtest(positioned, ["decision_tree", "gaussian_nb"]).collect()
+    positioned.unpersist()
+    # Every fit succeeds; only the AUC of a one-class test set is undefined.
+    assert out and all(r["error"] is None for r in out if r["metric"] != "auc")
+    acc = [r for r in out if r["metric"] == "accuracy"]
+    assert len(acc) == 10 and all(r["value"] == 1.0 for r in acc)
+    assert all(r["value"] is None and r["error"] == "N/A" for r in out if r["metric"] == "auc")
