@@ -155,9 +155,14 @@ def share_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     a group with very many distinct values is never sorted into one task;
     without groups the single total row is broadcast.
     """
-    by = list(by)
-    totals = counts.groupBy(*by).agg(F.sum("n").alias("__total"))
-    joined = counts.join(totals, by, "inner") if by else counts.crossJoin(F.broadcast(totals))
+    keys = {k: f"__key_{i}" for i, k in enumerate(by)}
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("__total"))
+    if keys:
+        totals = totals.select(*[F.col(k).alias(v) for k, v in keys.items()], "__total")
+        # Null-safe keys keep a null group's values together, as a window would.
+        joined = counts.join(totals, [F.col(k).eqNullSafe(F.col(v)) for k, v in keys.items()], "inner")
+    else:
+        joined = counts.crossJoin(F.broadcast(totals))
     return joined.select(*counts.columns, (F.col("n") / F.col("__total")).alias("share"))
 
 

@@ -188,3 +188,21 @@ def test_track_lifecycle_summary_hand_case(spark):
         "t4": ("2023-05-31", "2023-05-31", 0, 1, 2, 1),
         "t5": ("2023-01-31", "2023-02-01", 1, 2, 199, 0),
     }
+
+
+def test_shares_keep_a_null_group(spark):
+    from chartlytics.operators import profile as PR
+
+    df = spark.createDataFrame(
+        [("m1", "EU"), ("m1", "EU"), ("m1", None), (None, "NA"), (None, "NA"), (None, "EU")],
+        "market string, continent string",
+    )
+    got = {(r["market"], r["continent"]): (r["n"], r["share"]) for r in PR.frequency(df, "continent", ["market"]).collect()}
+    assert got == {
+        ("m1", "EU"): (2, pytest.approx(2 / 3)),
+        ("m1", None): (1, pytest.approx(1 / 3)),
+        (None, "NA"): (2, pytest.approx(2 / 3)),
+        (None, "EU"): (1, pytest.approx(1 / 3)),
+    }
+    overall = {r["continent"]: r["share"] for r in PR.frequency(df, "continent").collect()}
+    assert overall == {"EU": pytest.approx(0.5), "NA": pytest.approx(1 / 3), None: pytest.approx(1 / 6)}
