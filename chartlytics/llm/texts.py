@@ -33,7 +33,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its row offsets; null counts as empty."""
     if column.null_count:
-        column = column.fill_null(pa.scalar("", column.type))
+        column = column.fill_null(pa.scalar(b"", pa.binary()).cast(column.type))
     wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     kind = np.int64 if wide else np.int32
     _, ends, data = column.buffers()
@@ -45,13 +45,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about ``SLICE_BYTES`` bytes of text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``most`` bytes of text."""
     for batch in batches:
         _, offsets = utf8(batch.column(text))
         first = 0
         while first < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
             end = min(max(end, first + 1), batch.num_rows)
             yield batch.slice(first, end - first)
             first = end
