@@ -180,7 +180,11 @@ def packed_pieces(
     return kept.mapInArrow(pack, schema)
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """Path of the word tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents in windows of 2048 tokens, each document closed by id 1."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_pieces(read_table(spark, folder, "documents"), path, end_id=1, capacity=2048)
+    return packed_pieces(read_table(spark, folder, "documents"), tokenizer_file(tokenizers), end_id=1, capacity=2048)
