@@ -32,10 +32,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, most=4)
-    firsts = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Rows that repeat both id and text are one document. Documents without an id
+    stay unless their group has a document with one, or if any group has none.
+    """
+    firsts = simhash.near_duplicates(docs, shingle=4, most=4).select("component_id").distinct()
+    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["component_id"]), "left_semi")
+    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
