@@ -133,7 +133,19 @@ def word_codes(path: str) -> PieceCodes:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return PieceCodes(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode(new: list[str]) -> list:
+        """Plain words are encoded together, as the ids that end a word tell them apart; others one by one."""
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+        known = dict(zip(plain, np.split(ids, np.flatnonzero(last[ids])[:-1] + 1), strict=True)) if plain else {}
+        others = [w for w in new if w not in known]
+        known.update(zip(others, (e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+        return [known[w] for w in new]
+
+    return PieceCodes(encode)
 
 
 def packed_pieces(

@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Distinct pieces that are remembered before the memory is emptied.
-REMEMBERED = 800_000
+#: Distinct pieces that are remembered before those that the current texts lack are forgotten.
+REMEMBERED = 250_000
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -22,18 +22,23 @@ class PieceCodes:
 
     def __init__(self, encode_all: Callable[[list], Sequence[Sequence[int]]]) -> None:
         self.encode_all = encode_all
-        self.forget()
-
-    def forget(self) -> None:
         self.rows: dict = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def keep_only(self, pieces: list) -> None:
+        """Forget all but these pieces, which are known."""
+        rows = np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
+        self.ids = self.ids[spread(self.starts[rows], self.lengths[rows])]
+        self.lengths = self.lengths[rows]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.rows = dict(zip(pieces, range(len(pieces)), strict=True))
+
     def __call__(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and the number of ids of each piece."""
         if len(self.rows) > REMEMBERED:
-            self.forget()
+            self.keep_only([p for p in dict.fromkeys(pieces) if p in self.rows])
         new = [p for p in dict.fromkeys(pieces) if p not in self.rows]
         if new:
             codes = self.encode_all(new)
