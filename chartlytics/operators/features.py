@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlytics.functions.dates import epoch_seconds, month_label
 from chartlytics.functions.scaling import min_max_scale
@@ -26,9 +27,6 @@ from chartlytics.operators.entries import ENTRY_KEYS, first_credits, first_per
 from chartlytics.operators.popularity import calendar_popularity_lags, title_popularity
 from chartlytics.schema import PREPARED_SCHEMA
 
-# More distinct continents than this means the column is not a category.
-MAX_CATEGORIES = 1000
-
 ENTRY_VALUES = [
     "src_pos",
     "rank",
@@ -50,13 +48,9 @@ def one_hot_name(prefix: str, value: str) -> str:
     return f"{prefix}_{value.lower().replace(' ', '_')}"
 
 
-def distinct_categories(df: DataFrame, col: str, limit: int = MAX_CATEGORIES) -> list[str]:
-    """Sorted distinct non-null values of a categorical column (bounded, checked)."""
-    rows = (
-        df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).limit(limit + 1)
-    ).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; not a category")
+def distinct_categories(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-null values of a categorical column; each becomes a column of its own."""
+    rows = df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).collect()
     return [r[0] for r in rows]
 
 
@@ -78,8 +72,10 @@ def prepare_chart_features(
     entries = first_per(firsts, ENTRY_KEYS).select(*ENTRY_KEYS, *ENTRY_VALUES)
 
     artists = artist_features(valid, cutoff).select(
-        "market", "artist", "superstar", "top50_counts"
+        F.col("market").alias("__market"), F.col("artist").alias("__artist"), "superstar", "top50_counts"
     )
+    # Entries without an artist share the counts of all rows without one.
+    same_artist = (F.col("market") == F.col("__market")) & F.col("artist").eqNullSafe(F.col("__artist"))
     avg = artist_avg_points(valid).select("market", "artists", "artist_avg_points")
     points = (
         firsts.select("market", "id", "artists")
@@ -91,7 +87,8 @@ def prepare_chart_features(
     release = releases.select(F.col("track_id").alias("id"), "release_date")
 
     df = (
-        entries.join(artists, ["market", "artist"], "left")
+        entries.join(artists, same_artist, "left")
+        .drop("__market", "__artist")
         .join(labels, ["market", "title"], "left")
         .join(points, ["market", "id"], "left")
         .join(release, ["id"], "left")
@@ -130,11 +127,18 @@ def write_prepared_features(df: DataFrame, path: str, fmt: str = "parquet") -> s
 
 
 def read_prepared_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Reload the prepared table with its declared schema, no inference."""
-    reader = spark.read.schema(PREPARED_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    """Reload the prepared table with the continent columns that it was written with.
+
+    Other formats carry their schema. A CSV file's columns are matched by the
+    names in its header: continent indicators are boolean, the rest as declared.
+    """
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    reader = spark.read.option("header", True)
+    types = {f.name: f.dataType for f in PREPARED_SCHEMA.fields}
+    names = reader.csv(path).columns
+    schema = T.StructType([T.StructField(n, types.get(n, T.BooleanType())) for n in names])
+    return reader.schema(schema).csv(path)
 
 
 def release_gap_days(entries: DataFrame, releases: DataFrame) -> DataFrame:

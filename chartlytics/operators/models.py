@@ -329,7 +329,7 @@ def backtest(
             pred, _ = fitter(name, train, test)
             return name, fold, pred.withColumns({"model": F.lit(name), "fold": F.lit(fold)}), None
         except Exception as exc:
-            return name, fold, None, f"{type(exc).__name__}: {exc}"[:2000]
+            return name, fold, None, f"{type(exc).__name__}: {exc}"
 
     # Fits of different folds and models are independent Spark jobs; running
     # several at once keeps the cluster busy while each waits on its stages.

@@ -188,6 +188,7 @@ def density_histogram(df: DataFrame, col: str, by: Sequence[str] = (), bins: int
     stats = stats.withColumns(
         {
             "__lo": F.when(constant, F.col("__lo0") - 0.5).otherwise(F.col("__lo0")),
+            "__range": F.when(constant, F.lit(1.0)).otherwise(F.col("__hi0") - F.col("__lo0")),
             "__w": F.when(constant, F.lit(1.0 / bins)).otherwise(
                 (F.col("__hi0") - F.col("__lo0")) / bins
             ),
@@ -198,7 +199,7 @@ def density_histogram(df: DataFrame, col: str, by: Sequence[str] = (), bins: int
         .withColumn(
             "bin",
             F.least(
-                F.floor((F.col("__x") - F.col("__lo")) / F.col("__w")).cast("int") + 1, F.lit(bins)
+                F.floor((F.col("__x") - F.col("__lo")) * bins / F.col("__range")).cast("int") + 1, F.lit(bins)
             ),
         )
         .groupBy(*keys, "bin")

@@ -39,6 +39,7 @@ def acf(series: DataFrame, by: Sequence[str] = (), nlags: int = 40) -> DataFrame
 
     acf_k = sum_{t>k} (x_t - m)(x_{t-k} - m) / sum_t (x_t - m)^2 for k up to
     min(nlags, n - 1); band_k = 1.96 sqrt((1 + 2 sum_{j<k} acf_j^2) / n).
+    A constant series has no autocorrelation: its acf is null.
     Each row is joined with at most nlags + 1 earlier rows of its own series.
     """
     series, keys = _keyed(series, by)
@@ -62,11 +63,13 @@ def acf(series: DataFrame, by: Sequence[str] = (), nlags: int = 40) -> DataFrame
         .agg(F.sum(F.col("__d") * F.col("__d2")).alias("__num"))
     )
     den = dev.groupBy(*keys).agg(
-        F.sum(F.col("__d") * F.col("__d")).alias("__den"), F.first("__n").alias("n")
+        F.sum(F.col("__d") * F.col("__d")).alias("__den"),
+        (F.min("value") == F.max("value")).alias("__constant"),
+        F.first("__n").alias("n"),
     )
     out = num.join(den, keys, "inner").withColumn(
         "acf",
-        F.when(F.col("__den") == 0, F.lit(None).cast("double")).otherwise(
+        F.when(F.col("__constant") | (F.col("__den") == 0), F.lit(None).cast("double")).otherwise(
             F.col("__num") / F.col("__den")
         ),
     )
@@ -146,7 +149,7 @@ ADF_TAU_MAX_C = 2.74
 ADF_TAU_MIN_C = -18.83
 ADF_TAU_STAR_C = -1.61
 ADF_SMALL_P_C = (2.1659, 1.4412, 0.038269)
-ADF_LARGE_P_C = (1.7339, 0.93202 * 1e-1, -0.12745 * 1e-1, -0.010368 * 1e-2)
+ADF_LARGE_P_C = (1.7339, 0.93202, -0.12745, -0.010368)
 
 
 def _norm_cdf(x: float) -> float:

@@ -69,13 +69,14 @@ def failure_reason(chart_date: Column | None = None) -> Column:
 def classify_credits(raw: DataFrame) -> DataFrame:
     """Collapse exact repeats and add ``chart_date`` and ``status`` to every row.
 
-    Rows are hash-partitioned by (market, id) once. Exact repeats are
-    identical in every column, so they meet in one partition and the distinct
-    needs no further shuffle; the same partitioning serves every later
+    Rows are hash-partitioned by (market, id) once. Rows with the same
+    ``src_pos`` are copies, so they meet in one partition, one of them is kept
+    without a further shuffle, and columns that a job does not use are never read; the same partitioning serves every later
     per-track step (entry de-duplication, track sums, per-track lag windows).
     A track's rows are bounded by its chart days, so no partition key is hot.
     """
-    rows = raw.select(*RAW_COLUMNS).repartition("market", "id").dropDuplicates()
+    rows = raw.select(*RAW_COLUMNS).repartition("market", "id")
+    rows = rows.dropDuplicates(["market", "id", "src_pos"])
     return rows.withColumn("chart_date", parse_chart_date("date")).withColumn(
         "status", failure_reason(F.col("chart_date"))
     )
