@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlytics.llm.pieces import PieceCodes
+from chartlytics.llm.pieces import REMEMBERED, PieceCodes
 from chartlytics.llm.texts import read_table, slices
 
 #: Windows that are balanced against each other.
@@ -123,7 +123,7 @@ def chunks(text: str | None) -> list[str]:
 
 
 @functools.cache
-def word_codes(path: str) -> PieceCodes:
+def word_codes(path: str, remembered: int = REMEMBERED) -> PieceCodes:
     """Codes of ``chunks`` by the tokenizer file ``path``, which lower-cases text and drops white space.
 
     A worker process keeps them from task to task.
@@ -145,18 +145,25 @@ def word_codes(path: str) -> PieceCodes:
         known.update(zip(others, (e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
         return [known[w] for w in new]
 
-    return PieceCodes(encode)
+    return PieceCodes(encode, remembered)
 
 
 def packed_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Cut all documents into pieces and pack these into windows of at most ``capacity`` tokens.
 
     A document is its tokens and ``end_id``; null and empty texts are the end
     alone. Documents fill whole windows first. What is left of them is gathered
     in groups of ``WINDOWS`` windows, whose fill the differencing evens out.
-    Each task packs its own documents, so no text or token is shuffled.
+    Each task packs its own documents, so no text or token is shuffled. It keeps
+    the ids of ``remembered`` words: more save time and take memory.
 
     Returns one row per piece: the id column, ``start`` and ``length`` of the
     piece in its document, the checksum of its ids, the document's tokens, the
@@ -167,7 +174,7 @@ def packed_pieces(
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, {PACKED}"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = word_codes(tokenizer)
+        codes = word_codes(tokenizer, remembered)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         kind = None
 
@@ -199,4 +206,4 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents in windows of 2048 tokens, each document closed by id 1."""
-    return packed_pieces(read_table(spark, folder, "documents"), tokenizer_file(tokenizers), end_id=1, capacity=2048)
+    return packed_pieces(read_table(spark, folder, "documents"), tokenizer_file(tokenizers), 1, 2048, remembered=800_000)

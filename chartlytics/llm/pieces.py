@@ -20,7 +20,8 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class PieceCodes:
     """Looks up the ids of pieces and encodes unknown ones with ``encode_all``."""
 
-    def __init__(self, encode_all: Callable[[list], Sequence[Sequence[int]]]) -> None:
+    def __init__(self, encode_all: Callable[[list], Sequence[Sequence[int]]], most: int = REMEMBERED) -> None:
+        self.most = most
         self.encode_all = encode_all
         self.rows: dict = {}
         self.ids = np.zeros(0, np.uint32)
@@ -37,7 +38,7 @@ class PieceCodes:
 
     def __call__(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and the number of ids of each piece."""
-        if len(self.rows) > REMEMBERED:
+        if len(self.rows) > self.most:
             self.keep_only([p for p in dict.fromkeys(pieces) if p in self.rows])
         new = [p for p in dict.fromkeys(pieces) if p not in self.rows]
         if new:
