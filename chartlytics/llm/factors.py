@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chartlytics.llm.repeats import (
     HASHED_BYTES,
     Sampled,
+    across_groups,
     keyed,
     repeated_pieces,
     run_hashes,
@@ -26,22 +27,26 @@ from chartlytics.llm.texts import read_table, slices, utf8
 RUN = 5
 
 
-def parsed(ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+def references(ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The first occurrence of each window, given the document, row, start and hash of the words of all."""
+    order = np.lexsort((starts, rows, ids, windows))
+    fresh = np.append(True, windows[order][1:] != windows[order][:-1])
+    source = np.empty(len(order), np.int64)
+    source[order] = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    return source
+
+
+def parsed(rows: np.ndarray, starts: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, ...]:
     """Greedy factors of documents against the earliest text with the same words.
 
-    The arguments describe windows: their document, row and start, and a hash of
-    their words. The first occurrence of each window is the reference. A factor
-    starts at a window that also occurs earlier and goes on as long as the next
-    window continues in the same place of the reference; where it ends, the next
-    window is looked up afresh, so no match is lost at a boundary.
+    The arguments describe windows: their row and start, and their ``references``.
+    A factor starts at a window that also occurs earlier and goes on as long as
+    the next window continues in the same place of the reference; where it ends,
+    the next window is looked up afresh, so no match is lost at a boundary.
 
     Returns the windows where factors start, the number of windows of each, and
     the windows that they copy.
     """
-    order = np.lexsort((starts, rows, ids, windows))
-    fresh = np.append(True, windows[order][1:] != windows[order][:-1])
-    source = np.empty(len(order), np.int64)
-    source[order] = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
     same = (rows == rows[source]) & (starts == starts[source])
     copied = np.flatnonzero(~same)
     goes_on = np.zeros(len(copied), bool)
@@ -60,12 +65,13 @@ def repeated_factors(rows: DataFrame, width: int, id_col: str, text_col: str) ->
     """Factors of ``width`` or more words that also start earlier in the corpus.
 
     ``rows`` comes from ``keyed``. Returns ``row``, ``id``, ``start`` and ``end``
-    of each factor in words, and ``source_id`` and ``source_start`` of the text
+    of each factor in words, and ``source_id`` and ``source_start`` of earlier text
     that it repeats. A long repeat comes as several factors that overlap.
 
     The reference is dealt to blocks by content, and every document is parsed
     against every block that can hold a match for it.
     """
+    names = ["row", "id", "start", "end", "source_id", "source_start"]
 
     def hashes(text: np.ndarray, offsets: np.ndarray, sampled: Sampled, first: int, last: int) -> bytes:
         if getattr(sampled, "windows", None) is None:
@@ -76,17 +82,31 @@ def repeated_factors(rows: DataFrame, width: int, id_col: str, text_col: str) ->
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
-        piece = {n: np.concatenate([b.column(n).fill_null(-(2**63)).to_numpy(zero_copy_only=False) for b in parts]) for n in ("row", "id", "start", "windows")}
+        columns = ("part", "row", "id", "start", "windows")
+        piece = {n: np.concatenate([b.column(n).fill_null(-(2**63)).to_numpy(zero_copy_only=False) for b in parts]) for n in columns}
         windows = np.frombuffer(b"".join(x for b in parts for x in b.column("piece").to_pylist()), np.uint64)
         count = piece["windows"]
         ids, rows_ = np.repeat(piece["id"], count), np.repeat(piece["row"], count)
         starts = np.repeat(piece["start"] - np.cumsum(count) + count, count) + np.arange(len(windows))
-        at, length, source = parsed(ids, rows_, starts, windows)
+        source = references(ids, rows_, starts, windows)
+        factors = factors_of(ids, rows_, starts, source)
+        yield pa.RecordBatch.from_arrays([*factors.columns, pa.nulls(factors.num_rows, pa.int64())], [*names, "window"])
+        first = np.flatnonzero((source == np.arange(len(source))) & np.repeat(piece["part"] > 0, count))
+        waiting = [rows_[first], ids[first], starts[first], starts[first] + width, ids[first], starts[first], windows[first].view(np.int64)]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, waiting)), [*names, "window"])
+
+    def factors_of(ids: np.ndarray, rows_: np.ndarray, starts: np.ndarray, source: np.ndarray) -> pa.RecordBatch:
+        at, length, source = parsed(rows_, starts, source)
         columns = [rows_[at], ids[at], starts[at], starts[at] + length - 1 + width, ids[source], starts[source]]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "id", "start", "end", "source_id", "source_start"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+
+    def match(windows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        ids, rows_, starts = windows["id"], windows["row"], windows["start"]
+        return factors_of(ids, rows_, starts, references(ids, rows_, starts, windows["window"]))
 
     pieces = repeated_pieces(rows, word_symbols, width, RUN, hashes, id_col, text_col)
-    return pieces.mapInArrow(parse, "row long, id long, start long, end long, source_id long, source_start long")
+    schema = ", ".join(f"{n} long" for n in names)
+    return across_groups(pieces.mapInArrow(parse, f"{schema}, window long"), match, schema)
 
 
 def drop_repeats(docs: DataFrame, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

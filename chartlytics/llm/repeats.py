@@ -5,6 +5,10 @@ fixed number of symbols. Every window has a sample: the least hash among its
 short runs of symbols. Equal windows have equal samples, so a window can only
 repeat if its sample does. Samples are few (one for tens of symbols), and only
 the pieces of text around repeated samples are dealt to shards.
+
+Pieces that share one sample may be a large part of the corpus. They are split
+into groups of bounded size. Each group settles its own repeats and passes on one
+of each distinct window, and these are then matched across groups by content.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,8 @@ from chartlytics.llm.texts import saved, slices, utf8
 
 #: Text bytes that are hashed at once, as each takes several 8-byte numbers.
 HASHED_BYTES = 1 << 20
+#: Texts with the same sample whose pieces are matched in one group.
+GROUP = 2000
 STEP = 6364136223846793005
 BACK = pow(STEP, -1, 2**64)
 #: A random number for each byte value.
@@ -155,7 +162,9 @@ def repeated_pieces(
 
     ``rows`` comes from ``keyed``. Each piece has its sample, the ``row`` and
     ``id`` it is from, ``start``, its first window there, ``windows``, their
-    number, and ``piece``, what ``piece`` makes of them.
+    number, and ``piece``, what ``piece`` makes of them. ``part`` is 0 where all
+    pieces with the sample are together, else the number of their group; the
+    windows of such groups must also be matched ``across_groups``.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,31 +174,58 @@ def repeated_pieces(
             yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(value.view(np.int64))], ["_row", "sample"])
 
     samples = saved(rows.select("_row", text_col).mapInArrow(sample, "_row long, sample long"), "samples")
-    repeated = samples.groupBy("sample").agg(F.count("*").alias("n")).filter("n > 1").select("sample")
-    flags = samples.join(repeated, "sample", "left_semi").groupBy("_row").agg(F.collect_set("sample").alias("_samples"))
+    counts = samples.groupBy("sample").agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = counts.select("sample", F.ceil(F.col("n") / GROUP).alias("parts"))
+    flags = samples.join(repeated, "sample").groupBy("_row").agg(F.collect_set(F.struct("sample", "parts")).alias("_samples"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col, HASHED_BYTES):
             text, offsets = utf8(batch.column(text_col))
             sampled = Sampled(*symbols(text, offsets), width, run)
-            wanted = np.unique(batch.column("_samples").flatten().to_numpy()).view(np.uint64)
+            flagged = batch.column("_samples").flatten()
+            wanted, at = np.unique(flagged.field("sample").to_numpy().view(np.uint64), return_index=True)
             first, last = sampled.stretches(wanted)
             owner = sampled.owner[first]
+            row, start = batch.column("_row").to_numpy()[owner], first - sampled.firsts[owner]
+            parts = flagged.field("parts").to_numpy()[at][np.searchsorted(wanted, sampled.samples[first])].view(np.uint64)
+            part = np.where(parts > 1, mixed((row + start).view(np.uint64)) % parts + np.uint64(1), np.uint64(0))
             ends = zip(first.tolist(), last.tolist(), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(sampled.samples[first].view(np.int64)),
-                    pa.array(batch.column("_row").to_numpy()[owner]),
+                    pa.array(part.view(np.int64)),
+                    pa.array(row),
                     batch.column(id_col).take(pa.array(owner)).cast(pa.int64()),
-                    pa.array(first - sampled.firsts[owner]),
+                    pa.array(start),
                     pa.array(last - first + 1),
                     pa.array([piece(text, offsets, sampled, a, b) for a, b in ends], pa.binary()),
                 ],
-                ["sample", "row", "id", "start", "windows", "piece"],
+                ["sample", "part", "row", "id", "start", "windows", "piece"],
             )
 
-    schema = "sample long, row long, id long, start long, windows long, piece binary"
-    return rows.join(flags, "_row").mapInArrow(cut, schema).repartition("sample")
+    schema = "sample long, part long, row long, id long, start long, windows long, piece binary"
+    return rows.join(flags, "_row").mapInArrow(cut, schema).repartition("sample", "part")
+
+
+def across_groups(found: DataFrame, match: Callable[[dict[str, np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
+    """The spans in ``found``, and those that ``match`` finds among its open windows.
+
+    A row with a null ``window`` is a span that is settled. Any other row is one
+    window of a split group, and ``window`` is the hash of its content, by which
+    it meets its equals from other groups. A group passes on each distinct
+    window once, so equal ones are few however often they occur.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            settled = batch.column("window").is_null()
+            yield batch.filter(settled).drop_columns(["window"])
+            waiting.append(batch.filter(pc.invert(settled)))
+        if sum(b.num_rows for b in waiting):
+            yield match({n: np.concatenate([b.column(n).to_numpy() for b in waiting if b.num_rows]) for n in waiting[0].schema.names})
+
+    return found.repartition(F.coalesce("window", "row")).mapInArrow(run, schema)
 
 
 def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

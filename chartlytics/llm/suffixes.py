@@ -14,6 +14,7 @@ from chartlytics.llm.repeats import (
     BYTE_VALUES,
     HASHED_BYTES,
     Sampled,
+    across_groups,
     byte_symbols,
     keyed,
     repeated_pieces,
@@ -82,11 +83,11 @@ def repeated_strings(rows: DataFrame, width: int, id_col: str, text_col: str) ->
             counts = batch.column("windows").to_numpy()
             starts = run_hashes(sums(BYTE_VALUES[text]), width)[spread(offsets[:-1], counts)]
             family.add(starts, np.arange(seen, seen + len(starts)))
-            pieces.append([batch.column(n).to_numpy() for n in ("row", "start", "windows")])
+            pieces.append([batch.column(n).to_numpy() for n in ("row", "start", "windows", "part")])
             seen += len(starts)
         if not pieces:
             return
-        row, start, counts = map(np.concatenate, zip(*pieces, strict=True))
+        row, start, counts, part = map(np.concatenate, zip(*pieces, strict=True))
         hit = np.zeros(seen + 1, bool)
         for places in family.repeated:
             hit[places] = True
@@ -96,13 +97,28 @@ def repeated_strings(rows: DataFrame, width: int, id_col: str, text_col: str) ->
         begins = np.flatnonzero(hit & (cut | np.append(True, ~hit[:-1])))
         stops = np.flatnonzero(hit[:-1] & (cut[1:] | ~hit[1:])) + 1
         piece = np.searchsorted(ends, begins, "right")
-        shift = start[piece] - (ends - counts)[piece]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row[piece]), pa.array(begins + shift), pa.array(stops - 1 + shift + width)], ["row", "start", "end"]
-        )
+        shift = start - ends + counts
+        yield spans(row[piece], begins + shift[piece], stops - 1 + shift[piece] + width, pa.nulls(len(piece), pa.int64()))
+        for keys, places in family.levels:
+            piece = np.searchsorted(ends, places, "right")
+            split = part[piece] > 0
+            piece, begins = piece[split], (places + shift[piece])[split]
+            yield spans(row[piece], begins, begins + width, pa.array(keys[split].view(np.int64)))
+
+    def spans(row: np.ndarray, start: np.ndarray, end: np.ndarray, window: pa.Array) -> pa.RecordBatch:
+        columns = [pa.array(row), pa.array(start), pa.array(end), window]
+        return pa.RecordBatch.from_arrays(columns, ["row", "start", "end", "window"])
+
+    def match_open(windows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        family = SuffixFamily()
+        family.add(windows["window"], np.arange(len(windows["window"])))
+        at = np.unique(np.concatenate(family.repeated))
+        start = windows["start"][at]
+        return spans(windows["row"][at], start, start + width, pa.nulls(len(at), pa.int64())).drop_columns(["window"])
 
     pieces = repeated_pieces(rows, byte_symbols, width, RUN, bytes_of, id_col, text_col)
-    return pieces.mapInArrow(match, "row long, start long, end long")
+    found = pieces.mapInArrow(match, "row long, start long, end long, window long")
+    return across_groups(found, match_open, "row long, start long, end long")
 
 
 def drop_repeated_strings(docs: DataFrame, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

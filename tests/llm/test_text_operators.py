@@ -18,6 +18,7 @@ from chartlytics.llm import (
     packing,
     pages,
     quality,
+    repeats,
     sharding,
     simhash,
     suffixes,
@@ -117,7 +118,9 @@ def test_common_lines_go(docs, empty):
     assert lines.drop_common_lines(empty, 10).count() == 0
 
 
-def test_repeated_words_go_but_the_first(docs, empty):
+@pytest.mark.parametrize("group", [2000, 3])
+def test_repeated_words_go_but_the_first(docs, empty, group, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", group)
     seen, out = set(), {r.doc_id: r for r in factors.drop_repeats(docs, 20).collect()}
     for k, text in sorted(texts().items()):
         words = (text or "").encode().split()
@@ -131,7 +134,9 @@ def test_repeated_words_go_but_the_first(docs, empty):
     assert factors.drop_repeats(empty, 20).count() == 0
 
 
-def test_repeated_strings_go_altogether(docs, empty):
+@pytest.mark.parametrize("group", [2000, 3])
+def test_repeated_strings_go_altogether(docs, empty, group, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", group)
     raw = {k: (t or "").encode() for k, t in texts().items()}
     counts = collections.Counter(t[i : i + 200] for t in raw.values() for i in range(len(t) - 199))
     for r in suffixes.drop_repeated_strings(docs, 200).collect():
