@@ -77,21 +77,23 @@ def prepare_chart_features(
     # Entries without an artist share the counts of all rows without one.
     same_artist = (F.col("market") == F.col("__market")) & F.col("artist").eqNullSafe(F.col("__artist"))
     avg = artist_avg_points(valid).select("market", "artists", "artist_avg_points")
-    points = (
+    release = releases.select(F.col("track_id").alias("id"), "release_date")
+    # Release dates join one row per market and track, so that a track that
+    # charts in every market does not bring all its days to one task.
+    tracks = (
         firsts.select("market", "id", "artists")
         .join(avg, ["market", "artists"], "left")
         .groupBy("market", "id")
         .agg(F.coalesce(F.sum("artist_avg_points"), F.lit(0.0)).alias("artist_points"))
+        .join(release, ["id"], "left")
     )
     labels = title_popularity(entries).select("market", "title", "popularity")
-    release = releases.select(F.col("track_id").alias("id"), "release_date")
 
     df = (
         entries.join(artists, same_artist, "left")
         .drop("__market", "__artist")
         .join(labels, ["market", "title"], "left")
-        .join(points, ["market", "id"], "left")
-        .join(release, ["id"], "left")
+        .join(tracks, ["market", "id"], "left")
     )
     df = calendar_popularity_lags(df)
     df = min_max_scale(df, ["loudness"], by=["market"], suffix="_normalized")
