@@ -56,7 +56,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw tables of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("chart_credits", "track_releases", "holdout_scores"):
+    for t in ("chart_credits", "track_releases", "holdout_scores", "chart_files"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
