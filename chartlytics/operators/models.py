@@ -45,7 +45,8 @@ from pyspark.storagelevel import StorageLevel
 from chartlytics.functions.scaling import standardize
 from chartlytics.operators import evaluate as EV
 from chartlytics.operators.features import distinct_categories
-from chartlytics.operators.folds import fold_periods, expanding_row_folds, time_positions
+from chartlytics.operators.folds import expanding_row_folds, fold_periods, row_fold_bounds
+from chartlytics.session import new_run_dir
 
 ENTRY_KEYS = ["market", "title", "id", "chart_date"]
 
@@ -260,11 +261,6 @@ def fourier_features(df: DataFrame, gamma: float, p: int, dim: int, seed: int =
 # --- backtests --------------------------------------------------------------------
 
 
-def positioned_matrix(dm: DataFrame) -> DataFrame:
-    """Design matrix rows with their time-order position."""
-    return time_positions(dm)
-
-
 def fit_and_score(
     name: str,
     train: DataFrame,
@@ -285,7 +281,7 @@ def fit_and_score(
     pred = model.transform(with_vectors(test))
     return (
         pred.select(
-            *ENTRY_KEYS,
+            *(c for c in test.columns if c not in ("features", "label")),
             F.col("label").cast("int").alias("label"),
             F.col("prediction").cast("int").alias("prediction"),
             class1_score(pred, name).alias("score"),
@@ -294,62 +290,72 @@ def fit_and_score(
     )
 
 
-def backtest(
-    positioned: DataFrame,
-    models: Sequence[str] = MODEL_NAMES,
-    scheme: str = "all",
-    n_splits: int = 5,
+def save_predictions(
+    tasks: Sequence[tuple[str, int, DataFrame, DataFrame]],
     fitter: Callable | None = None,
     parallelism: int = 4,
-) -> DataFrame:
-    """Metrics rows for every (model, fold) of the expanding row folds.
+) -> tuple[DataFrame, list[tuple[str, int, str]]]:
+    """Fit every (model, fold, train, test), and write what it predicts for the test rows.
 
-    ``positioned`` is a persisted design matrix with ``position``. A failed fit
-    still yields its rows with null values and the error message.
+    Returns the written predictions with ``model`` and ``fold``, and (model,
+    fold, message) for every fit that failed. Each test row is scored once,
+    however many figures are taken from it. Fits are independent Spark jobs;
+    running several at once keeps the cluster busy while each waits on its stages.
     """
     fitter = fitter or fit_and_score
-    spark = positioned.sparkSession
-    folds = expanding_row_folds(positioned, n_splits)
-    periods = _periods_wide(fold_periods(folds))
-    bounds = folds.groupBy("fold", "role").agg(F.min("position").alias("lo"), F.max("position").alias("hi")).collect()
-    by_fold: dict[int, dict[str, tuple[int, int]]] = {}
-    for r in bounds:
-        by_fold.setdefault(r["fold"], {})[r["role"]] = (r["lo"], r["hi"])
-    tasks = []
-    for name in models:
-        for fold in sorted(by_fold):
-            test_lo, test_hi = by_fold[fold]["test"]
-            train = positioned.filter(F.col("position") < test_lo)
-            test = positioned.filter(F.col("position").between(test_lo, test_hi))
-            tasks.append((name, fold, train, test))
+    spark = SparkSession.active()
+    folder = new_run_dir(spark, "predictions")
 
     def run(task):
         name, fold, train, test = task
+        path = f"{folder}/{name}-{fold}"
         try:
             pred, _ = fitter(name, train, test)
-            return name, fold, pred.withColumns({"model": F.lit(name), "fold": F.lit(fold)}), None
+            scored = pred.select(
+                F.lit(name).alias("model"),
+                F.lit(fold).cast("int").alias("fold"),
+                F.col("label").cast("int").alias("label"),
+                F.col("prediction").cast("int").alias("prediction"),
+                F.col("score").cast("double").alias("score"),
+            )
+            scored.write.parquet(path)
+            return path, None
         except Exception as exc:
-            return name, fold, None, f"{type(exc).__name__}: {exc}"
+            return None, (name, fold, f"{type(exc).__name__}: {exc}")
 
-    # Fits of different folds and models are independent Spark jobs; running
-    # several at once keeps the cluster busy while each waits on its stages.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         done = list(pool.map(run, tasks))
-    preds = [d[2] for d in done if d[2] is not None]
-    failures = [(d[0], d[1], d[3]) for d in done if d[3] is not None]
-    keys = ["scheme", "model", "fold"]
-    parts = []
-    if preds:
-        union = preds[0]
-        for p in preds[1:]:
-            union = union.unionByName(p)
-        union = union.withColumn("scheme", F.lit(scheme))
-        parts.append(EV.metrics_long(union, keys))
+    paths = [path for path, _ in done if path]
+    schema = "model string, fold int, label int, prediction int, score double"
+    saved = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return saved, [failure for _, failure in done if failure]
+
+
+def backtest(
+    positioned: DataFrame,
+    models: Sequence[str] = MODEL_NAMES,
+    scheme: str = "all",
+    n_splits: int = 5,
+    fitter: Callable | None = None,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Metrics rows for every (model, fold) of the expanding row folds.
+
+    ``positioned`` is a persisted design matrix with ``position``. A failed fit
+    still yields its rows with null values and the error message.
+    """
+    periods = _periods_wide(fold_periods(expanding_row_folds(positioned, n_splits)))
+    position = F.col("position")
+    tasks = [
+        (name, fold, positioned.filter(position < start), positioned.filter((position >= start) & (position < end)))
+        for name in models
+        for fold, start, end in row_fold_bounds(positioned.count(), n_splits)
+        if end > start
+    ]
+    predictions, failures = save_predictions(tasks, fitter, parallelism)
+    metrics = EV.metrics_long(predictions.withColumn("scheme", F.lit(scheme)), ["scheme", "model", "fold"])
     if failures:
-        parts.append(_failure_rows(spark, scheme, failures, positioned, by_fold))
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
+        metrics = metrics.unionByName(_failure_rows(positioned.sparkSession, scheme, failures))
     return metrics.join(periods, ["fold"], "left").select(
         "scheme",
         "model",
@@ -374,8 +380,8 @@ def _periods_wide(periods: DataFrame) -> DataFrame:
     )
 
 
-def _failure_rows(spark: SparkSession, scheme, failures, positioned, by_fold) -> DataFrame:
-    """Null-valued metric rows for failed fits; supports stay exact from the test labels."""
+def _failure_rows(spark: SparkSession, scheme, failures) -> DataFrame:
+    """Null-valued metric rows for failed fits."""
     rows = []
     for name, fold, message in failures:
         rows.append((scheme, name, fold, None, "accuracy", message))

@@ -55,12 +55,14 @@ def ingest_chart_feed(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_CHART_FEED_SQL = with_ctes(VALID_CREDITS_CTE, body="SELECT * FROM valid")
 
 
-def upsert_release_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every crawl into a fresh release table, write it and return it."""
-    crawls = releases.track_releases(spark, folder)
-    path = releases.write_release_table(
-        releases.upsert_release_dates(crawls), new_run_dir(spark, "releases")
-    )
+def upsert_release_dates(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
+    """Merge a folder's crawls into the release table at ``current``, write the new version and return it.
+
+    Without ``current`` the table starts empty. The old version stays as it is.
+    """
+    existing = releases.read_release_table(spark, current) if current else None
+    merged = releases.upsert_release_dates(releases.track_releases(spark, folder), existing)
+    path = releases.write_release_table(merged, new_run_dir(spark, "releases"))
     return releases.read_release_table(spark, path).select(*releases.RELEASE_COLUMNS)
 
 
