@@ -162,3 +162,21 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         near["changed"].alias("near_edited"),
         near["following"].alias("near_next"),
     )
+
+
+def compared_fingerprints(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """``docs`` with the fingerprint of ``text`` and its likeness to the texts in other columns.
+
+    ``others`` maps a short name to a column. The result adds ``fingerprint``
+    and, for each name, ``<name>_fingerprint`` and ``near_<name>`` (0 to 1), and
+    replaces columns of these names. Null texts count as empty.
+    """
+    names = ["own", *others]
+    columns = {f"_{name}_sums": F.col(column) for name, column in zip(names, [text, *others.values()], strict=True)}
+    ways = with_sums(docs, columns).withColumns({f"_{n}_ways": directions(F.col(f"_{n}_sums")) for n in names})
+    sums = {name: F.col(f"_{name}_sums") for name in names}
+    found = {"fingerprint": as_hex(sums["own"])}
+    for name in others:
+        found[f"{name}_fingerprint"] = as_hex(sums[name])
+        found[f"near_{name}"] = likeness(sums["own"], sums[name], F.col("_own_ways"), F.col(f"_{name}_ways"))
+    return ways.withColumns(found).drop(*(f"_{n}_{part}" for n in names for part in ("sums", "ways")))
