@@ -37,7 +37,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -395,6 +395,74 @@ def _failure_rows(spark: SparkSession, scheme, failures) -> DataFrame:
     )
 
 
+# --- feature importance ---------------------------------------------------------------
+
+
+def permutation_importance(
+    positioned: DataFrame, groups: dict[str, list[int]], name: str = "boosted_trees_fast", n_splits: int = 5
+) -> DataFrame:
+    """Loss of AUC per fold when one feature's values are shuffled among the test rows.
+
+    ``positioned`` is a design matrix with ``position``; ``groups`` names the
+    vector slots that are shuffled together. Each fold's model is fitted once.
+    Test rows are paired at random with donor rows, one to one, and every
+    feature takes its donor's values in turn while the rest stays.
+    """
+    spark, position = positioned.sparkSession, F.col("position")
+    folds = [f for f in row_fold_bounds(positioned.count(), n_splits) if f[2] > f[1]]
+    run = new_run_dir(spark, "permutations")
+
+    def variant(slots: list[int]):
+        taken = F.array(*(F.lit(k) for k in slots))
+        return F.transform(
+            "features", lambda x, k: F.when(F.array_contains(taken, k), F.get("donor", k)).otherwise(x)
+        )
+
+    def score(fold: tuple[int, int, int]) -> str:
+        number, start, end = fold
+        train = positioned.filter(position < start)
+        test = positioned.filter((position >= start) & (position < end)).select("position", "features", "label")
+        order = shuffled_positions(test.select("position"), start, SEED + number)
+        donors = test.select(position.alias("from"), F.col("features").alias("donor")).join(order, "from")
+        versions = [F.struct(F.lit(None).cast("string").alias("feature"), F.col("features"))]
+        versions += [F.struct(F.lit(g).alias("feature"), variant(slots).alias("features")) for g, slots in groups.items()]
+        rows = test.join(donors, "position").select("label", F.explode(F.array(*versions)).alias("v"))
+        scored, _ = fit_and_score(name, train, rows.select("label", "v.feature", "v.features"))
+        scored.withColumn("fold", F.lit(number)).write.parquet(f"{run}/{number}")
+        return f"{run}/{number}"
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = list(pool.map(score, folds))
+    schema = "feature string, label int, prediction int, score double, fold int"
+    scored = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    auc = EV.roc_auc(scored.fillna("", ["feature"]), ["fold", "feature"])
+    base = auc.filter("feature = ''").select("fold", F.col("auc").alias("base_auc"))
+    return (
+        auc.filter("feature <> ''")
+        .join(base, "fold")
+        .select("fold", "feature", "base_auc", (F.col("base_auc") - F.col("auc")).alias("auc_drop"))
+    )
+
+
+def shuffled_positions(rows: DataFrame, start: int, seed: int) -> DataFrame:
+    """A random one-to-one map ``from`` -> ``position`` of gapless positions that begin at ``start``.
+
+    Rows are dealt by a hash into blocks, ordered by another hash within their
+    block, and numbered on from the blocks before.
+    """
+    block = F.pmod(F.xxhash64("position", F.lit(seed)), F.lit(4096))
+    dealt = rows.select(F.col("position").alias("from"), block.alias("block"))
+    sizes = dealt.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("from", F.lit(~seed)), "from"))
+    return (
+        dealt.withColumn("place", place)
+        .join(offsets, "block")
+        .select("from", (F.col("offset") + F.col("place") - 1 + start).alias("position"))
+    )
+
+
 # --- Gaussian naive Bayes parameters -------------------------------------------------
 
 

@@ -184,22 +184,38 @@ def rbf_svm_approx_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return run_backtest(spark, folder, ["svm"], job="rbf_svm_approx_backtest")
 
 
-def feature_ablation_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The six-model backtest under the all, no_audio and no_artist feature schemes, one table."""
-    parts = []
-    cached = []
-    try:
-        for scheme in M.SCHEMES:
-            positioned = _positioned(spark, folder, scheme)
-            cached.append(positioned)
-            parts.append(M.backtest(positioned, M.MODEL_NAMES, scheme))
-        metrics = parts[0]
-        for p in parts[1:]:
-            metrics = metrics.unionByName(p)
-        return _write_metrics(spark, metrics, "feature_ablation_backtest")
-    finally:
-        for c in cached:
-            c.unpersist()
+def feature_ablation_backtest(spark: SparkSession, folder: str, models=M.MODEL_NAMES) -> DataFrame:
+    """The backtest of ``models`` under the all, no_audio and no_artist feature schemes, one table."""
+    prepared = prepared_features(spark, folder)
+    metrics = None
+    for scheme in M.SCHEMES:
+        path = new_run_dir(spark, f"matrix_{scheme}")
+        FO.time_positions(M.design_matrix(prepared, scheme)).write.parquet(path)
+        part = M.backtest(spark.read.parquet(path), models, scheme)
+        metrics = part if metrics is None else metrics.unionByName(part)
+    return _write_metrics(spark, metrics, "feature_ablation_backtest")
+
+
+def logistic_regression_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """What audio and artist features add to the forecasts of a logistic regression."""
+    return feature_ablation_backtest(spark, folder, ["logistic_regression"])
+
+
+def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC lost per fold and feature when the feature's values are shuffled among the test rows."""
+    path = new_run_dir(spark, "matrix")
+    FO.time_positions(M.design_matrix(prepared_features(spark, folder))).write.parquet(path)
+    positioned = spark.read.parquet(path)
+    first = positioned.select(F.size("features").alias("n")).first()
+    count = len(M.NUMERIC_FEATURES)
+    groups = {name: [k] for k, name in enumerate(M.NUMERIC_FEATURES)}
+    groups["continent"] = list(range(count, first.n if first else count))
+    feature = F.col("feature")
+    kind = (
+        F.when(feature.isin(*M.ARTIST_SET, "continent"), "artist").when(feature.isin(*M.AUDIO_SET), "audio").otherwise("chart")
+    )
+    drops = M.permutation_importance(positioned, groups)
+    return drops.select("fold", "feature", kind.alias("feature_group"), "base_auc", "auc_drop")
 
 
 def gaussian_nb_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,15 +234,17 @@ def gaussian_nb_fit(spark: SparkSession, folder: str) -> DataFrame:
 # --- tuning --------------------------------------------------------------------------
 
 
-def grid_search_single(spark: SparkSession, folder: str, grids: dict | None = None) -> DataFrame:
-    """Exhaustive search over every prepared row with stratified inner folds; best refit."""
+def grid_search_single(
+    spark: SparkSession, folder: str, model: str = "logistic_regression", grid: dict | None = None
+) -> DataFrame:
+    """Search one model's whole grid over every prepared row with stratified inner folds; refit the best."""
     dm = M.design_matrix(prepared_features(spark, folder))
     positioned = FO.time_positions(dm)
     ranked = FO.class_ranks(positioned)
     n = ranked.count()
     n0 = ranked.filter(F.col("label") == 0).count()
     rows = _inner_folds_single(ranked, n, n0)
-    results, _ = M.grid_search(rows, grids)
+    results, _ = M.grid_search(rows, {model: grid or M.GRIDS[model]})
     return results
 
 
@@ -324,3 +342,8 @@ def recursive_forecast(spark: SparkSession, folder: str, model: str = "boosted_t
         return out
     finally:
         prepared.unpersist()
+
+
+def logistic_regression_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each track's popularity three months ahead with a logistic regression."""
+    return recursive_forecast(spark, folder, "logistic_regression")

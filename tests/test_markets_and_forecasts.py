@@ -91,3 +91,18 @@ def test_models_learn_a_curved_boundary(spark, name):
     scored, _ = models.fit_and_score(name, matrix.limit(300), matrix)
     auc = evaluate.roc_auc(scored.selectExpr("1 AS g", "*"), ["g"]).first().auc
     assert auc > 0.9
+
+
+def test_shuffling_only_hurts_features_that_count(spark):
+    rng = np.random.default_rng(4)
+    rows = [(k, [float(rng.normal()), float(rng.normal()), 1.0]) for k in range(600)]
+    rows = [(k, x, float(x[0] > 0)) for k, x in rows]
+    matrix = spark.createDataFrame(rows, "position long, features array<double>, label double").coalesce(1).cache()
+    groups = {"counts": [0], "noise": [1], "constant": [2]}
+    out = models.permutation_importance(matrix, groups, "logistic_regression").collect()
+    assert len(out) == 15 and len({(r.fold, r.base_auc) for r in out}) == 5
+    drops = {(r.fold, r.feature): r.auc_drop for r in out}
+    for fold in range(1, 6):
+        assert drops[fold, "counts"] > 0.3 and abs(drops[fold, "noise"]) < 0.05 and drops[fold, "constant"] == 0
+    order = models.shuffled_positions(matrix.select("position"), 0, 1).collect()
+    assert sorted(r["from"] for r in order) == sorted(r.position for r in order) == list(range(600))
