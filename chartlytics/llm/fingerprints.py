@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlytics.llm.texts import read_table
-
 #: Every element of a fingerprint vector is a sum modulo this power of two.
 MODULUS = 1 << 60
 #: Counters packed into one element, and the bits of each.
 PACKED, BITS = 3, 20
 #: Elements that hold packed counters, and what selects one bit for each counter.
 COUNTERS, PICK = 20, sum(1 << (BITS * k) for k in range(PACKED))
-#: Ids of neighbouring documents that are brought together when looking up the next document.
-RUN = 4096
 
 
 def with_sums(docs: DataFrame, texts: dict[str, Column]) -> DataFrame:
@@ -97,73 +93,6 @@ def likeness(sums: Column, other: Column, own: Column, others: Column) -> Column
     return F.when(sums == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
 
 
-def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and text of every document with ``next_text``, that of the next id; the last has the first's.
-
-    Documents meet their successor within runs of ``RUN`` neighbouring ids;
-    only the first document of each run is passed on to the run before it.
-    Null ids come first, repeated ids are ordered by their text, and null
-    texts count as empty. A single document is its own successor.
-    """
-    rows = docs.select(
-        F.col(id_col),
-        F.coalesce(F.col(text_col), F.lit("")).alias(text_col),
-        F.coalesce(F.floor(F.col(id_col) / RUN), F.lit(-(1 << 62))).alias("_run"),
-    )
-    order = [F.col(id_col).asc_nulls_first(), F.xxhash64(text_col)]
-    ids = F.struct(F.coalesce(F.col(id_col), F.lit(-(1 << 63)).cast("long")), F.xxhash64(text_col))
-    firsts = rows.groupBy("_run").agg(F.min_by(text_col, ids).alias("_first"))
-    runs = firsts.select("_run")
-    by_run = Window.orderBy("_run")
-    whole = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows = runs.select(
-        F.col("_run").alias("_before"),
-        F.coalesce(F.lead("_run").over(by_run), F.first("_run").over(whole)).alias("_run"),
-    )
-    heads = follows.join(firsts, "_run").select(F.col("_before").alias("_run"), F.lit(True).alias("_last"), "_first")
-    within = Window.partitionBy("_run").orderBy(*order)
-    led = rows.select(
-        "*", F.lead(text_col).over(within).alias("_next"), F.lead(F.lit(1)).over(within).isNull().alias("_last")
-    )
-    return led.join(heads, ["_run", "_last"], "left").select(
-        id_col, text_col, F.coalesce("_next", "_first").alias("next_text")
-    )
-
-
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and a copy whose second half comes from the next document."""
-    pairs = with_next_text(read_table(spark, folder, "documents"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = pairs.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        "text",
-        "next_text",
-        F.concat(
-            F.substring(F.col("text"), F.lit(1), F.length("text") - half),
-            F.substring(F.col("next_text"), F.lit(1), half),
-        ).alias("edited"),
-    )
-    sums = with_sums(
-        edited.withColumn("edited_sha256", F.sha2("edited", 256)),
-        {"own": F.col("text"), "changed": F.col("edited"), "following": F.col("next_text")},
-    )
-    ways = sums.withColumns({f"{name}_ways": directions(F.col(name)) for name in ("own", "changed", "following")})
-    near = {
-        name: likeness(F.col("own"), F.col(name), F.col("own_ways"), F.col(f"{name}_ways"))
-        for name in ("changed", "following")
-    }
-    return ways.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        as_hex(F.col("own")).alias("fingerprint"),
-        as_hex(F.col("changed")).alias("edited_fingerprint"),
-        near["changed"].alias("near_edited"),
-        near["following"].alias("near_next"),
-    )
-
-
 def compared_fingerprints(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
     """``docs`` with the fingerprint of ``text`` and its likeness to the texts in other columns.
 

@@ -175,7 +175,11 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert row.sa == row.sb == row.both and row.less == row.sc and row.sa != row.sc
 
 
-def test_next_text_follows_the_ids(spark):
-    rows = [(k, f"t{k}") for k in (1, 2, 5000, 9000, 9001)]
-    out = fingerprints.with_next_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.next_text for r in out} == {1: "t2", 2: "t5000", 5000: "t9000", 9000: "t9001", 9001: "t1"}
+def test_fingerprints_tell_likeness(spark):
+    text = "\n".join(f"Sentence number {k} is here." for k in range(40))
+    half = text[: len(text) // 2] + "\n".join(f"Another text {k}." for k in range(20))
+    rows = [(1, text, text, half, "old"), (2, None, "", text, "old")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, same string, half string, fingerprint string")
+    full, blank = fingerprints.compared_fingerprints(df, "text", {"same": "same", "half": "half"}).orderBy("doc_id").collect()
+    assert full.fingerprint == full.same_fingerprint != full.half_fingerprint
+    assert full.near_same == blank.near_same == 1 and 0.3 < full.near_half < 0.7
