@@ -48,7 +48,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         {
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.aggregate("_words", F.lit(0).cast("long"), lambda total, w: total + F.length(w)),
-            "_common": F.size(F.filter("_words", lambda w: w.isin(COMMON_WORDS))),
+            "_common": F.size(F.filter("_words", lambda w: F.lower(w).isin(COMMON_WORDS))),
             "_words": F.transform("_words", lambda w: F.xxhash64(w)),
         }
     )
@@ -96,7 +96,11 @@ def base_failed() -> Column:
 
 
 def rule_votes() -> dict[str, Column]:
-    """Each rule's vote from the counts: 1 for good text, -1 for bad, 0 where it abstains."""
+    """Each rule's vote from the counts: 1 for good text, -1 for bad, 0 where it abstains.
+
+    Texts in other languages have few or none of the common words, so their
+    lack speaks against a text only where symbols abound.
+    """
     words = F.greatest(F.col("n_words"), F.lit(1))
 
     def vote(value: Column, good: Column, bad: Column) -> Column:
@@ -107,12 +111,13 @@ def rule_votes() -> dict[str, Column]:
     lines = F.col("n_dup_lines")
     repeated = F.col("n_repeat_words") / words
     common = F.col("_common") / words
+    lacking = (common < 0.01) & (symbols > 0.3) & (F.col("n_words") >= 20)
     return {
         "symbols": vote(symbols, symbols < 0.05, symbols > 0.3),
         "word_length": vote(length, length.between(3, 9), (length < 2) | (length > 15)),
         "line_repeats": vote(lines, lines == 0, lines > 3),
         "window_repeats": vote(repeated, repeated < 0.02, repeated > 0.15),
-        "common_words": vote(common, common > 0.08, (common < 0.01) & (F.col("n_words") >= 20)),
+        "common_words": vote(common, common > 0.08, lacking),
         "enough_words": vote(words, words >= 30, words < 10),
     }
 

@@ -85,6 +85,27 @@ def test_quality_rejects_symbols_and_short_texts(spark):
     assert out[101].base_failed and out[102].base_failed
 
 
+def test_quality_keeps_clean_texts_of_any_language_and_case(spark):
+    english = [f"the house of {w} and a tree in the sun is for it that to the {w} moon and sea of blue and green hills {k} over the wide old land" for k, w in enumerate("abcdefghijklmnopqrst")]
+    russian = (
+        "Старый дом стоял у реки, и каждое утро туман поднимался над водой. Дети шли в школу через мост, где рыбаки "
+        "ждали первую рыбу. Вечером соседи пили чай на веранде и говорили о погоде."
+    )
+    polish = (
+        "Stary dom stał nad rzeką i każdego ranka mgła unosiła się nad wodą. Dzieci szły przez most do szkoły, rybacy "
+        "czekali na pierwszą rybę. Było to spokojne miejsce, gdzie wieczorem sąsiedzi pili herbatę i rozmawiali o pogodzie. "
+        "Nikt nie wiedział, kiedy dokładnie zbudowano młyn, lecz starsi ludzie opowiadali chętnie dawne historie. Zimą śnieg "
+        "przykrywał dachy, potem przychodziła wiosna, kwitły jabłonie, wracały bociany. Chłopcy budowali łódki, dziewczęta "
+        "zbierały kwiaty, kupcy przywozili sól, sukno oraz żelazo. Nocą słychać było tylko wodę, wiatr, czasem szczekanie "
+        "psów za wzgórzem; nad ranem wszystko zaczynało się od początku, spokojnie, powoli, jak zawsze tutaj bywało."
+    )
+    # Garbled text, made up for the test.
+    garbled = [" ".join(f"w{k}### v{k + n}%%%" for k in range(20)) for n in range(20)]
+    rows = [*enumerate([*garbled, *english * 20, russian, polish, english[0].upper()])]
+    counted = quality.text_counts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in quality.judge(counted).collect() if not r.kept} == set(range(20))
+
+
 def test_simhash_groups_match_all_pairs(docs, empty):
     out = {r.doc_id: r for r in simhash.near_duplicates(docs, 4, 4).collect()}
     ids = sorted(out)
