@@ -33,6 +33,8 @@ FURNITURE = frozenset(
     "nav navbar navigation newsletter notice notification pagination popup promo promoted promotion related reply "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: How firmly an element's text is left out: a form may wrap a whole page, and a marked element its article.
+KEPT, IN_FORM, MARKED, NEVER = range(4)
 #: Width, in lines, of the smoothing.
 SIGMA = 1.0
 
@@ -42,22 +44,23 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, int, int]] = []
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.places: list[int] = []
         self.parts: list[str] = []
         self.count = self.regions = 0
         self.in_article: set[int] = set()
+        self.in_marked: set[int] = set()
 
     def end_line(self) -> None:
-        """Close the current line; ``places`` gets its region, or -1 for page furniture."""
+        """Close the current line; ``places`` gets its region, -2 less its region in forms, or -1 for page furniture."""
         text = " ".join("".join(self.parts).split())
         if text:
-            _, skipped, region = self.open[-1] if self.open else ("", False, 0)
+            _, skipped, region = self.open[-1] if self.open else ("", KEPT, 0)
             self.texts.append(text)
             self.tags.append(self.count)
-            self.places.append(-1 if skipped else region)
+            self.places.append({KEPT: region, IN_FORM: -2 - region}.get(skipped, -1))
             self.count = 0
         self.parts.clear()
 
@@ -73,20 +76,23 @@ class PageLines(HTMLParser):
             self.open.clear()
         elif tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        _, skipped, region = self.open[-1] if self.open else ("", False, 0)
+        _, skipped, region = self.open[-1] if self.open else ("", KEPT, 0)
         inside = region in self.in_article
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        skipped = (
-            skipped
-            or tag in SKIPPED
-            or (tag == "header" and not inside)
-            or (tag not in ARTICLE and tag != "body" and not marks.isdisjoint(FURNITURE))
-        )
+        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+        if tag == "form":
+            skipped = max(skipped, IN_FORM)
+        elif tag in SKIPPED or (tag == "header" and not inside):
+            skipped = NEVER
+        if tag not in ARTICLE and tag != "body" and not marks.isdisjoint(FURNITURE):
+            skipped = max(skipped, MARKED)
         if not inside and (tag in ARTICLE or tag in ("div", "section", "td")):
             self.regions += 1
             region = self.regions
-            if tag in ARTICLE and not skipped:
+            if tag in ARTICLE and skipped != NEVER:
                 self.in_article.add(region)
+                if skipped == MARKED:
+                    self.in_marked.add(region)
+                skipped = KEPT
         if skipped and tag not in BLOCKS and tag not in SKIPPED:
             self.end_line()
         self.open.append((tag, skipped, region))
@@ -104,6 +110,23 @@ class PageLines(HTMLParser):
         self.parts.append(data)
 
 
+def settled_places(page: PageLines) -> np.ndarray:
+    """The region of every line, or -1 for page furniture, once the whole page is known.
+
+    Articles in marked elements count if the page has no other article and less
+    text elsewhere, as such an element then wraps the page. Text in forms counts
+    if there is no other.
+    """
+    places = np.array(page.places, np.int64)
+    wrapped = np.isin(places, list(page.in_marked))
+    if wrapped.any():
+        sizes = np.fromiter(map(len, page.texts), np.int64, len(places))
+        others = (places >= 0) & ~wrapped
+        if np.isin(places[others], list(page.in_article)).any() or sizes[others].sum() >= sizes[wrapped].sum():
+            places[wrapped] = -1
+    return places if (places >= 0).any() else np.where(places < -1, -2 - places, places)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
@@ -118,7 +141,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    places = np.array(page.places, np.int64)
+    places = settled_places(page)
     if not (places >= 0).any():
         return ""
     ratios = np.fromiter(map(len, page.texts), float, len(places)) / np.maximum(page.tags, 1)
@@ -126,11 +149,11 @@ def main_text(html: str | None) -> str:
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     smooth = np.convolve(np.pad(ratios, 3, "edge"), kernel / kernel.sum(), "valid")
     threshold = min(smooth.mean(), smooth.std())
-    best = {r: smooth[places == r].max() for r in set(page.places) if r >= 0}
+    best = {r: smooth[places == r].max() for r in set(places.tolist()) if r >= 0}
     articles = {r for r in best if r in page.in_article}
     top = max(best.values())
     content = {r for r, ratio in best.items() if (ratio >= threshold or ratio == top) and (r in articles or not articles)}
-    return "\n".join(t for t, r in zip(page.texts, page.places, strict=True) if r in content)
+    return "\n".join(t for t, r in zip(page.texts, places.tolist(), strict=True) if r in content)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

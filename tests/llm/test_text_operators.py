@@ -76,6 +76,20 @@ def test_page_text_leaves_out_furniture():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>x</nav>") == ""
 
 
+def test_page_text_keeps_articles_in_wrappers():
+    article = "<article><h1>Head</h1><p>Some words of the story</p></article>"
+    for start, end in (
+        ('<div class="site no-sidebar">', "</div>"),
+        ('<div class="sidebar">', "</div>"),
+        ("<form>", "</form>"),
+    ):
+        assert pages.main_text(f"<body>{start}<nav>Menu</nav>{article}{end}</body>") == "Head\nSome words of the story"
+    assert pages.main_text("<form><div><p>Some words of the story</p></div></form>") == "Some words of the story"
+    teaser = '<div class="related"><article>Another story</article></div>'
+    assert pages.main_text(article + teaser) == "Head\nSome words of the story"
+    assert pages.main_text(f"<div><p>Some words of the story</p></div>{teaser}") == "Some words of the story"
+
+
 def test_quality_rejects_symbols_and_short_texts(spark):
     good = [f"the house of {w} and a tree in the sun is for it that to the {w} moon and sea of blue and green hills {k} over the wide old land" for k, w in enumerate("abcdefghijklmnopqrst")]
     rows = [*enumerate(good), (100, "ab### cd$$$ " * 1 + " ".join(f"w{k}### v{k}%%%" for k in range(20))), (101, "short"), (102, None)]
