@@ -133,7 +133,7 @@ def main_text(html: str | None) -> str:
     Every line has a ratio of text to tags, smoothed over its neighbours with a
     Gaussian. A region of the page (its article element, or else a division) is
     content if its best smoothed ratio reaches the page's threshold, the lower
-    of mean and standard deviation. All lines of content regions are kept, so
+    of mean and standard deviation, or is the highest of these regions. All lines of content regions are kept, so
     headings and short paragraphs stay. Null and empty pages, and pages that
     are furniture throughout, give an empty text.
     """
@@ -150,9 +150,9 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(np.pad(ratios, 3, "edge"), kernel / kernel.sum(), "valid")
     threshold = min(smooth.mean(), smooth.std())
     best = {r: smooth[places == r].max() for r in set(places.tolist()) if r >= 0}
-    articles = {r for r in best if r in page.in_article}
-    top = max(best.values())
-    content = {r for r, ratio in best.items() if (ratio >= threshold or ratio == top) and (r in articles or not articles)}
+    candidates = {r: ratio for r, ratio in best.items() if r in page.in_article} or best
+    least = min(threshold, max(candidates.values()))
+    content = {r for r, ratio in candidates.items() if ratio >= least}
     return "\n".join(t for t, r in zip(page.texts, places.tolist(), strict=True) if r in content)
 
 

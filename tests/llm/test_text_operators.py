@@ -90,6 +90,12 @@ def test_page_text_keeps_articles_in_wrappers():
     assert pages.main_text(f"<div><p>Some words of the story</p></div>{teaser}") == "Some words of the story"
 
 
+def test_page_text_keeps_a_short_article_beside_a_long_division():
+    menu = "".join(f"<div><a href='/{k}'>Item {k}</a></div>" for k in range(6))
+    html = f"<div>{'many words ' * 60}</div>{menu}<article><p>Short</p><p>news</p></article>"
+    assert pages.main_text(html) == "Short\nnews"
+
+
 def test_quality_rejects_symbols_and_short_texts(spark):
     good = [f"the house of {w} and a tree in the sun is for it that to the {w} moon and sea of blue and green hills {k} over the wide old land" for k, w in enumerate("abcdefghijklmnopqrst")]
     rows = [*enumerate(good), (100, "ab### cd$$$ " * 1 + " ".join(f"w{k}### v{k}%%%" for k in range(20))), (101, "short"), (102, None)]
