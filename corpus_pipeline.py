@@ -34,12 +34,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Rows that repeat both id and text are one document. Documents without an id
-    stay unless their group has a document with one, or if any group has none.
+    Rows are told apart by id and text, so one of each group stays also where
+    ids are null or shared. Null ids count as larger than others.
     """
-    firsts = simhash.near_duplicates(docs, shingle=4, most=4).select("component_id").distinct()
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["component_id"]), "left_semi")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*COLUMNS)
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")
+    groups = simhash.near_duplicates(keyed.withColumn("_row", row), shingle=4, most=4, id_col="_row")
+    firsts = groups.select("component_id.*").distinct()
+    same = keyed["doc_id"].eqNullSafe(firsts["doc_id"]) & (keyed["_text"] == firsts["_text"])
+    return keyed.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

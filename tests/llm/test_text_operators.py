@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from chartlytics.llm import (
     bpe,
     components,
@@ -136,6 +137,14 @@ def test_simhash_groups_match_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty, 4, 4).count() == 0
 
 
+def test_one_of_each_group_stays_without_or_with_shared_ids(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(200)) for w in "abc")
+    rows = [(None, one), (None, one + " end"), (None, two), (1, two), (2, two + " end"), (2, three), (3, three)]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text[:2]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, "b0"), (2, "c0"), (None, "a0")]
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     out = sharding.byte_shards(docs, 4).collect()
     slots, sizes = collections.defaultdict(list), collections.Counter()
