@@ -5,6 +5,7 @@ Word counts come from a sparse document-term matrix in compressed rows.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -13,76 +14,85 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlytics.llm.texts import read_table, slices, utf8
-from chartlytics.llm.vocabulary import SHARD_BYTES, coded_words, local_codes, numbered
+from chartlytics.llm.texts import read_table, saved, slices, utf8
+from chartlytics.llm.vocabulary import SHARD_BYTES, checked_codes, local_words, word_code
 
 #: The filters, each with a bit: few words, few distinct words, many capitals, symbols, repeated text.
 FILTERS = {letter: 1 << k for k, letter in enumerate("ABCDE")}
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = b"#$%&*|"
 
 
 def term_matrix(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """The document-term matrix of ``docs`` in shards of compressed rows.
 
     Each shard holds about 16 MB of text: ``rows`` are its documents with the
-    columns ``keep``, row k has the cells from ``starts[k]`` to ``starts[k + 1]``,
-    and a cell has a word's column in ``columns`` and its occurrences in
-    ``counts``. Words are split at ASCII white space; a word has the same column
-    in every shard. A null text has no cells, repeated documents have a row
-    each, and an empty table gives no shards.
+    columns ``keep`` and the :func:`text_figures`, row k has the cells from
+    ``starts[k]`` to ``starts[k + 1]``, and a cell has the place of a word in
+    ``words`` and ``columns``, and its occurrences in ``counts``. Words are
+    split at ASCII white space; a word has one column, the same in every shard,
+    and no other word has it. A null text has no cells, repeated documents have
+    a row each, and an empty table gives no shards.
     """
-    kept = docs.select(F.col(text_col).alias("text"), F.struct(*keep).alias("row"))
-    row_type = kept.schema["row"].dataType.simpleString()
+    kept = docs.select(F.col(text_col).alias("text"), *keep)
+    fields = [f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in keep]
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SHARD_BYTES):
-            data, offsets = utf8(part.column("text"))
-            raw, ends = data.tobytes(), offsets.tolist()
-            words, codes, lengths = local_codes(raw[a:b].split() for a, b in zip(ends, ends[1:], strict=False))
-            cells, counts = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | codes, return_counts=True)
+            lengths, places, words = local_words(part.column("text"))
+            cells, counts = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | places, return_counts=True)
             starts = np.searchsorted(cells >> 32, np.arange(part.num_rows + 1))
-            one = pa.array([0, part.num_rows], pa.int32())
+            row = {c: part.column(c) for c in keep} | text_figures(part.column("text"))
             lists = {
-                "rows": pa.ListArray.from_arrays(one, part.column("row")),
-                "starts": starts.astype(np.int32),
-                "places": (cells & 0xFFFFFFFF).astype(np.int32),
-                "counts": counts.astype(np.int32),
-                "words": pa.array(words, pa.binary()).cast(pa.string()),
+                "rows": pa.StructArray.from_arrays(list(row.values()), list(row)),
+                "starts": pa.array(starts.astype(np.int32)),
+                "places": pa.array((cells & 0xFFFFFFFF).astype(np.int32)),
+                "counts": pa.array(counts.astype(np.int32)),
+                "words": words,
             }
-            whole = {k: v if k == "rows" else pa.ListArray.from_arrays([0, len(v)], pa.array(v)) for k, v in lists.items()}
-            yield pa.RecordBatch.from_pydict(whole)
-
-    schema = f"rows array<{row_type}>, starts array<int>, places array<int>, counts array<int>, words array<string>"
-    local = numbered(kept.mapInArrow(shards, schema), "shard", "term-shards")
-    coded = coded_words(local).groupBy("shard").agg(F.collect_list(F.struct("place", "code")).alias("codes"))
-    columns = F.transform(F.array_sort("codes"), lambda c: c["code"])
-    return (
-        local.drop("words")
-        .join(coded.select("shard", columns.alias("codes")), "shard", "left")
-        .select("shard", "rows", "starts", F.transform("places", lambda k: F.get("codes", k)).alias("columns"), "counts")
-    )
+            yield pa.RecordBatch.from_pydict({k: pa.ListArray.from_arrays([0, len(v)], v) for k, v in lists.items()})
+
+    row = f"struct<{', '.join(f.replace(' ', ': ', 1) for f in [*fields, *FIGURES])}>"
+    schema = f"rows array<{row}>, starts array<int>, places array<int>, counts array<int>, words array<string>"
+    local = saved(kept.mapInArrow(shards, schema), "term-shards")
+    moved = checked_codes(local)
+    return local.withColumn("columns", F.transform("words", lambda w: word_code(w, moved)))
+
+
+#: What :func:`text_figures` finds for each text.
+FIGURES = ["digest binary", "characters long", "capitals long", "symbols long"]
+
+
+def text_figures(texts: pa.Array) -> dict[str, pa.Array]:
+    """Each text's SHA-256, code points, capitals A-Z and symbols ``#$%&*|``; a null text counts as empty."""
+    data, offsets = utf8(texts)
+    raw, ends = data.tobytes(), offsets.tolist()
+
+    def total(mask: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(np.append(0, np.cumsum(mask))[offsets]))
+
+    return {
+        "digest": pa.array([hashlib.sha256(raw[a:b]).digest() for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
+        "characters": total((data & 0xC0) != 0x80),
+        "capitals": total((data >= ord("A")) & (data <= ord("Z"))),
+        "symbols": total(np.isin(data, np.frombuffer(SYMBOLS, np.uint8))),
+    }
 
 
 def word_counts(matrix: DataFrame) -> DataFrame:
-    """The documents of a term matrix with ``n_words``, the sum of their cells, and ``n_distinct``, their columns."""
-    row = matrix.schema["rows"].dataType.elementType
+    """The documents of a term matrix with ``n_words``, the sum of their cells, and ``n_distinct``, their number."""
+    row = matrix.schema["rows"].dataType.elementType.simpleString()
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                shard = {c: batch.column(c)[k].values for c in batch.schema.names}
-                starts, counts, columns = (shard[c].to_numpy(zero_copy_only=False) for c in ("starts", "counts", "columns"))
-                total = np.append(0, np.cumsum(counts, dtype=np.int64))
-                # Cells of a row are distinct words; a cell without a column would be none.
-                filled = np.append(0, np.cumsum(columns >= 0))
-                words, distinct = np.diff(total[starts]), np.diff(filled[starts])
-                yield pa.RecordBatch.from_arrays(
-                    [shard["rows"], pa.array(words), pa.array(distinct)], ["row", "n_words", "n_distinct"]
-                )
-
-    schema = f"row {row.simpleString()}, n_words long, n_distinct long"
-    cells = matrix.select("rows", "starts", "counts", "columns")
-    return cells.mapInArrow(sums, schema).select("row.*", "n_words", "n_distinct")
+            for rows, starts, counts in zip(*batch.columns, strict=True):
+                starts = starts.values.to_numpy()
+                total = np.append(0, np.cumsum(counts.values.to_numpy(), dtype=np.int64))[starts]
+                figures = [rows.values, pa.array(np.diff(total)), pa.array(np.diff(starts).astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(figures, ["row", "n_words", "n_distinct"])
+
+    cells = matrix.select("rows", "starts", "counts")
+    counted = cells.mapInArrow(sums, f"row {row}, n_words long, n_distinct long")
+    return counted.select("row.*", "n_words", "n_distinct")
 
 
 def failed_filters(docs: DataFrame, labels: DataFrame, part: str = "lang") -> DataFrame:
@@ -94,20 +104,17 @@ def failed_filters(docs: DataFrame, labels: DataFrame, part: str = "lang") -> Da
     parts as the empty string; a null ``doc_id`` comes after all others. Returns
     ``part``, ``fails``, ``n``, ``good`` (label quality 1) and ``toxic``.
     """
-    text = F.coalesce("text", F.lit(""))
-    capitals = 100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text)
-    native = docs.select(
-        "doc_id",
-        "text",
-        F.coalesce(part, F.lit("")).alias("part"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        (F.when(capitals, FILTERS["C"]).otherwise(0) + F.when(text.rlike(SYMBOLS), FILTERS["D"]).otherwise(0)).alias("fails"),
-    )
-    counted = word_counts(term_matrix(native, "text", ["doc_id", "part", "digest", "fails"]))
-    few = F.when(F.col("n_words") < 200, FILTERS["A"]).otherwise(0)
-    dull = F.when(100 * F.col("n_distinct") < 50 * F.col("n_words"), FILTERS["B"]).otherwise(0)
+    named = docs.select("doc_id", "text", F.coalesce(part, F.lit("")).alias("part"))
+    counted = word_counts(term_matrix(named, "text", ["doc_id", "part"]))
+    failures = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("characters"),
+        "D": F.col("symbols") > 0,
+    }
+    bits = [F.when(failed, FILTERS[letter]).otherwise(0) for letter, failed in failures.items()]
     same = (
-        counted.withColumn("fails", F.col("fails") + few + dull)
+        counted.withColumn("fails", sum(bits, F.lit(0)))
         .groupBy("doc_id", "part", "digest", "fails")
         .agg(F.count("*").alias("n"))
     )

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlytics.llm.texts import saved
 
 #: Text bytes of a shard: larger shards repeat fewer words between them.
 SHARD_BYTES = 1 << 24
-#: Places for the words of one shard within the codes.
-PLACES = 1 << 31
+
+
+def local_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's word count, the place of every word in the list of distinct words, and that list.
+
+    Words are split at ASCII white space. Null texts have no words.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
+    every = split.values.slice(split.offsets[0].as_py(), split.offsets[-1].as_py() - split.offsets[0].as_py())
+    lengths = np.diff(split.offsets.to_numpy())
+    # A text without words is split into one empty string.
+    filled = pc.not_equal(every, "")
+    empty = np.flatnonzero(~filled.to_numpy(zero_copy_only=False))
+    if len(empty):
+        every = every.filter(filled)
+        lengths[np.searchsorted(np.cumsum(lengths), empty, "right")] = 0
+    coded = every.dictionary_encode()
+    return lengths.astype(np.int64), coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
 
 def numbered(df: DataFrame, column: str, job: str) -> DataFrame:
@@ -32,25 +47,28 @@ def numbered(df: DataFrame, column: str, job: str) -> DataFrame:
     )
 
 
-def local_codes(texts: Iterable[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words of tokenised texts, the place of every word in that list, and each text's word count."""
-    places: defaultdict[bytes, int] = defaultdict()
-    places.default_factory = places.__len__
-    codes, lengths = [], []
-    for words in texts:
-        codes.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
-        lengths.append(len(words))
-    every = np.concatenate(codes) if codes else np.zeros(0, np.int32)
-    return list(places), every, np.array(lengths, np.int64)
+def word_code(word: Column, moved: list[list[int]], bits: int = 64) -> Column:
+    """A word's code: its hash, or a further hash for each list of ``moved`` that has the code before."""
+    code = F.shiftright(F.xxhash64(word), 64 - bits)
+    for k, codes in enumerate(moved):
+        code = F.when(code.isin(codes), F.shiftright(F.xxhash64(word, F.lit(k)), 64 - bits)).otherwise(code)
+    return code
 
 
-def coded_words(shards: DataFrame) -> DataFrame:
-    """One row per shard and word of its list ``words``: ``shard``, ``place`` in the list, ``word`` and ``code``.
+def checked_codes(shards: DataFrame, bits: int = 64) -> list[list[int]]:
+    """What :func:`word_code` needs to give every distinct word in the lists ``words`` a code of its own.
 
-    Equal words have equal codes in all shards: a code names the shard and the
-    place where the word comes first. A word occurs once in a shard's list, so
-    the most frequent word has one row per shard.
+    Words are gathered by code. Codes that several words share come back and
+    those words are hashed anew, until no code is shared. Among n words about
+    n^2 / 2^65 pairs share one: less than one pair up to six billion words, so
+    the lists stay tiny.
     """
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    own = F.col("shard") * F.lit(PLACES) + F.col("place")
-    return words.withColumn("code", F.min(own).over(Window.partitionBy("word")))
+    moved: list[list[int]] = []
+    while True:
+        words = shards.select(F.explode("words").alias("word"))
+        codes = words.groupBy(word_code(F.col("word"), moved, bits).alias("code"))
+        shared = codes.agg(F.min("word").alias("a"), F.max("word").alias("b")).filter("a <> b")
+        found = [r.code for r in shared.select("code").collect()]
+        if not found:
+            return moved
+        moved.append(found)

@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlytics.llm import filter_audit, vocabulary
 
@@ -84,8 +85,23 @@ def test_words_have_one_column_in_all_shards(spark, monkeypatch):
             cells = slice(shard.starts[k], shard.starts[k + 1])
             counts = collections.Counter((texts[row.doc_id] or "").split())
             assert sorted(shard.counts[cells]) == sorted(counts.values())
-            columns[frozenset(counts.items())].add(tuple(sorted(zip(shard.columns[cells], shard.counts[cells]))))
+            found = [(shard.columns[p], n) for p, n in zip(shard.places[cells], shard.counts[cells])]
+            columns[frozenset(counts.items())].add(tuple(sorted(found)))
     named = [dict(c.pop()) for c in columns.values()]
     # "a" is in every text, "b" in two, "c" in one.
     assert sorted(collections.Counter(c for cells in named for c in cells).values()) == [1, 2, 3]
-    assert vocabulary.numbered(docs, "place", "numbered").count() == 4
+
+
+def test_words_that_share_a_hash_get_codes_of_their_own(spark):
+    words = [f"w{k}" for k in range(40)]
+    shards = spark.createDataFrame([(words[:25],), (words[15:],)], "words array<string>")
+    moved = vocabulary.checked_codes(shards, bits=9)
+    assert moved
+    coded = shards.select(F.explode("words").alias("word")).withColumn("code", vocabulary.word_code(F.col("word"), moved, 9))
+    pairs = {(r.word, r.code) for r in coded.collect()}
+    assert len(pairs) == len({code for _, code in pairs}) == 40
+
+
+def test_rows_are_numbered_without_gaps(spark):
+    out = vocabulary.numbered(spark.range(50).repartition(7), "place", "numbered").collect()
+    assert sorted(r.place for r in out) == list(range(50))
