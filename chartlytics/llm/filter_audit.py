@@ -25,7 +25,7 @@ SYMBOLS = b"#$%&*|"
 def term_matrix(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """The document-term matrix of ``docs`` in shards of compressed rows.
 
-    Each shard holds about 16 MB of text: ``rows`` are its documents with the
+    Each shard holds about 8 MB of text: ``rows`` are its documents with the
     columns ``keep`` and the :func:`text_figures`, row k has the cells from
     ``starts[k]`` to ``starts[k + 1]``, and a cell has the place of a word in
     ``words`` and ``columns``, and its occurrences in ``counts``. Words are

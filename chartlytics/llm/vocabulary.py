@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlytics.llm.texts import saved
 
 #: Text bytes of a shard: larger shards repeat fewer words between them.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 
 
 def local_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -49,25 +49,27 @@ def numbered(df: DataFrame, column: str, job: str) -> DataFrame:
 
 def word_code(word: Column, moved: list[list[int]], bits: int = 64) -> Column:
     """A word's code: its hash, or a further hash for each list of ``moved`` that has the code before."""
+    # A number in front seeds the hash of the word; behind it, words that share a hash would go on doing so.
     code = F.shiftright(F.xxhash64(word), 64 - bits)
     for k, codes in enumerate(moved):
-        code = F.when(code.isin(codes), F.shiftright(F.xxhash64(word, F.lit(k)), 64 - bits)).otherwise(code)
+        code = F.when(code.isin(codes), F.shiftright(F.xxhash64(F.lit(k), word), 64 - bits)).otherwise(code)
     return code
 
 
 def checked_codes(shards: DataFrame, bits: int = 64) -> list[list[int]]:
     """What :func:`word_code` needs to give every distinct word in the lists ``words`` a code of its own.
 
-    Words are gathered by code. Codes that several words share come back and
-    those words are hashed anew, until no code is shared. Among n words about
-    n^2 / 2^65 pairs share one: less than one pair up to six billion words, so
-    the lists stay tiny.
+    Words are gathered by code and told apart by a second hash. Codes that
+    several words share come back and those words are hashed anew, until no
+    code is shared. Among n words about n^2 / 2^65 pairs share one: less than
+    one pair up to six billion words, so the lists stay tiny.
     """
     moved: list[list[int]] = []
     while True:
+        word = F.col("word")
         words = shards.select(F.explode("words").alias("word"))
-        codes = words.groupBy(word_code(F.col("word"), moved, bits).alias("code"))
-        shared = codes.agg(F.min("word").alias("a"), F.max("word").alias("b")).filter("a <> b")
+        codes = words.select(word_code(word, moved, bits).alias("code"), F.xxhash64(F.lit("other"), word).alias("other"))
+        shared = codes.groupBy("code").agg(F.min("other").alias("a"), F.max("other").alias("b")).filter("a <> b")
         found = [r.code for r in shared.select("code").collect()]
         if not found:
             return moved
