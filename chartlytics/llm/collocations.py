@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from chartlytics.llm import quotient
 from chartlytics.llm.texts import read_table, saved, slices, utf8
-from chartlytics.llm.vocabulary import SHARD_BYTES, local_words, numbered
+from chartlytics.llm.vocabulary import local_words, numbered
 
+#: Text bytes of a shard.
+SHARD_BYTES = 1 << 22
 #: Words of the longest phrase.
 LONGEST = 4
 #: Words of the corpus to each range of counters that one task merges.
@@ -49,7 +51,7 @@ def word_shards(docs: DataFrame, text_col: str, by: str) -> DataFrame:
             begins = filled & np.append(True, ~filled[:-1])[: len(filled)]
             heads = offsets[:-1][offsets[:-1] < len(data)]
             begins[heads] = filled[heads]
-            piece = np.cumsum(data == BREAK)[begins]
+            piece = np.searchsorted(np.flatnonzero(data == BREAK), np.flatnonzero(begins))
             document = np.repeat(np.arange(len(lengths)), lengths)
             breaks = np.append(False, (piece[1:] != piece[:-1]) | (document[1:] != document[:-1]))[: len(piece)]
             groups = part.column("by").dictionary_encode()

@@ -32,7 +32,8 @@ FAMILIES = [
     ("gfdl", "free documentation", "(gnu )?free documentation licen[cs]e", "1.1 1.2 1.3"),
     ("apache", " apache ", "apache( software)? licen[cs]e", "1.0 1.1 2.0"),
     ("apache", " apache ", "apache(?= v?2 0 )", "2.0"),
-    ("mit", " mit ", "(mit|expat) licen[cs]e", ""),
+    ("mit", " mit licen", "mit licen[cs]e", ""),
+    ("mit", " expat ", "expat licen[cs]e", ""),
     ("mit", " x11 ", "(mit )?x11 licen[cs]e", ""),
     ("bsd", " bsd ", "(new |modified |simplified |original )?bsd( style)? licen[cs]e", ""),
     ("bsd-2-clause", " bsd ", "(bsd 2 clause|(2|two) clause bsd)( licen[cs]e)?", ""),
@@ -116,7 +117,7 @@ def rules() -> list[tuple[str, str, str, int]]:
         for version in versions.split():
             whole, part = version.split(".")
             number = f"{whole}( {part})?(?! [0-9])" if part == "0" else f"{whole} {part}"
-            full = f"{name}( international)?( licen[cs]e)?( version)?( v| )?{number}"
+            full = f"{name}( international)?( licen[cs]e)?( version)?( ?v| )?{number}"
             found += [(f"{label}-{version}", keyword, f"{GRANT} {full}", NOTICE), (f"{label}-{version}", keyword, full, VERSION)]
         found += [(label, keyword, f"{GRANT} {name}", NOTICE), (label, keyword, name, NAME)]
     return found
@@ -148,7 +149,8 @@ def scanned_texts(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     its words and the words between it and the one before.
     """
     plain = F.col("_plain")
-    hits = F.filter(_table(), lambda r: F.contains(plain, r["keyword"]))
+    table, found = _table(), F.col("_found")
+    hits = F.filter(F.when(F.size(found) > 0, table).otherwise(F.slice(table, 1, 0)), lambda r: F.array_contains(found, r["keyword"]))
 
     def matches(rule: Column) -> Column:
         pairs = F.arrays_zip(
@@ -169,7 +171,10 @@ def scanned_texts(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     texts = docs.select(*keep, F.trim(plain_words(F.col(text_col))).alias("_trimmed")).select(
         *keep, F.when(F.col("_trimmed") == "", " ").otherwise(F.concat(F.lit(" "), "_trimmed", F.lit(" "))).alias("_plain")
     )
-    return texts.select(
+    # Each keyword is looked for once, however many rules it has.
+    keywords = F.array(*map(F.lit, sorted({keyword for _, keyword, _, _ in rules()} | {f" {phrase} " for phrase in PHRASES})))
+    gated = texts.withColumn("_found", F.filter(keywords, lambda k: F.contains(plain, k)))
+    return gated.select(
         *keep,
         F.monotonically_increasing_id().alias("row"),
         (spaces(plain) - 1).cast("long").alias("n_words"),
