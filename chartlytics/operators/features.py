@@ -55,10 +55,14 @@ def distinct_categories(df: DataFrame, col: str) -> list[str]:
 
 
 def one_hot(df: DataFrame, col: str, prefix: str, values: list[str]) -> DataFrame:
-    """One boolean column per category value; the source column is kept."""
-    return df.withColumns(
-        {one_hot_name(prefix, v): F.coalesce(F.col(col) == v, F.lit(False)) for v in values}
-    )
+    """One boolean column per category name; the source column is kept.
+
+    Values that differ only in case or in spaces for underscores share a name and a column.
+    """
+    spellings: dict[str, list[str]] = {}
+    for v in values:
+        spellings.setdefault(one_hot_name(prefix, v), []).append(v)
+    return df.withColumns({name: F.coalesce(F.col(col).isin(same), F.lit(False)) for name, same in spellings.items()})
 
 
 def prepare_chart_features(
@@ -113,7 +117,7 @@ def prepare_chart_features(
         }
     )
     columns = [f.name for f in PREPARED_SCHEMA.fields if not f.name.startswith("continent_")]
-    hot = [one_hot_name("continent", v) for v in continents]
+    hot = dict.fromkeys(one_hot_name("continent", v) for v in continents)
     pos = columns.index("instrumentalness_binary") + 1
     return df.select(*columns[:pos], *hot, *columns[pos:])
 
@@ -144,8 +148,11 @@ def read_prepared_features(spark: SparkSession, path: str, fmt: str = "parquet")
 
 
 def release_gap_days(entries: DataFrame, releases: DataFrame) -> DataFrame:
-    """Entries with their track's chosen release date and chart_date - release_date in days."""
+    """Entries with their track's chosen release date and chart_date - release_date in days.
+
+    Release dates are looked up once per market and track, so that a track that
+    charts in every market does not bring all its days to one task.
+    """
     release = releases.select(F.col("track_id").alias("id"), "release_date")
-    return entries.join(release, ["id"], "left").withColumn(
-        "gap_days", F.datediff("chart_date", "release_date")
-    )
+    tracks = entries.select("market", "id").distinct().join(release, ["id"], "left")
+    return entries.join(tracks, ["market", "id"], "left").withColumn("gap_days", F.datediff("chart_date", "release_date"))

@@ -14,8 +14,8 @@ Model presets map the supported model list onto Spark ML:
 * ``logistic_regression``: L2 with C = 1 on the summed log loss, which is
   Spark's mean-loss objective with ``regParam = 1 / (C n)``;
 * ``boosted_trees_fast``: gradient-boosted trees, 100 rounds, rate 0.3, depth 6;
-* ``boosted_trees_long``: 1000 rounds, rate 0.1, depth 6, seed 42, with
-  periodic checkpoints so a long fit keeps finished rounds;
+* ``boosted_trees_long``: 1000 rounds, rate 0.1, depth 6, seed 42; backtests
+  save its rounds as they go, so a stopped fit goes on where it was;
 * ``svm``: Gaussian-kernel SVM approximated by random Fourier features and a
   linear hinge-loss classifier (``LinearSVC``), C = 1.
 """
@@ -43,6 +43,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from chartlytics.functions.scaling import standardize
+from chartlytics.operators import boosting
 from chartlytics.operators import evaluate as EV
 from chartlytics.operators.features import distinct_categories
 from chartlytics.operators.folds import expanding_row_folds, fold_periods, row_fold_bounds
@@ -97,6 +98,7 @@ MODEL_NAMES = (
 
 SEED = 42
 MAX_TREE_DEPTH = 30
+LONG_SCHEDULE = {"rounds": 1000, "rate": 0.1, "max_depth": 6}
 
 
 def standardized_features(prepared: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
@@ -266,8 +268,18 @@ def fit_and_score(
     train: DataFrame,
     test: DataFrame,
     svm_dim: int = 256,
+    state: str | None = None,
 ):
-    """Fit one preset on ``train`` and score ``test``; returns (predictions, model)."""
+    """Fit one preset on ``train`` and score ``test``; returns (predictions, model).
+
+    The long boosted trees keep their rounds in the folder ``state`` (a fresh
+    one if none is given), go on from what it holds, and return no model.
+    """
+    if name == "boosted_trees_long":
+        rows = train.withColumn("train", F.lit(True)).unionByName(test.withColumn("train", F.lit(False)), allowMissingColumns=True)
+        state = state or new_run_dir(train.sparkSession, "boosting")
+        scored = boosting.predicted(boosting.boost(rows, state, **LONG_SCHEDULE).filter(~F.col("train")))
+        return scored.withColumn("label", F.col("label").cast("int")).drop("features", "train", "margin"), None
     n_train = train.count()
     if name == "svm":
         p = len(train.select("features").first()["features"])
@@ -294,6 +306,7 @@ def save_predictions(
     tasks: Sequence[tuple[str, int, DataFrame, DataFrame]],
     fitter: Callable | None = None,
     parallelism: int = 4,
+    state: str | None = None,
 ) -> tuple[DataFrame, list[tuple[str, int, str]]]:
     """Fit every (model, fold, train, test), and write what it predicts for the test rows.
 
@@ -301,6 +314,7 @@ def save_predictions(
     fold, message) for every fit that failed. Each test row is scored once,
     however many figures are taken from it. Fits are independent Spark jobs;
     running several at once keeps the cluster busy while each waits on its stages.
+    Fits that save their progress do so under the folder ``state``.
     """
     fitter = fitter or fit_and_score
     spark = SparkSession.active()
@@ -310,7 +324,8 @@ def save_predictions(
         name, fold, train, test = task
         path = f"{folder}/{name}-{fold}"
         try:
-            pred, _ = fitter(name, train, test)
+            progress = {"state": f"{state}/{name}-{fold}"} if state else {}
+            pred, _ = fitter(name, train, test, **progress)
             scored = pred.select(
                 F.lit(name).alias("model"),
                 F.lit(fold).cast("int").alias("fold"),
@@ -338,11 +353,13 @@ def backtest(
     n_splits: int = 5,
     fitter: Callable | None = None,
     parallelism: int = 4,
+    state: str | None = None,
 ) -> DataFrame:
     """Metrics rows for every (model, fold) of the expanding row folds.
 
     ``positioned`` is a persisted design matrix with ``position``. A failed fit
-    still yields its rows with null values and the error message.
+    still yields its rows with null values and the error message. A backtest
+    that is run again with the same folder ``state`` keeps finished boosting rounds.
     """
     periods = _periods_wide(fold_periods(expanding_row_folds(positioned, n_splits)))
     position = F.col("position")
@@ -352,7 +369,7 @@ def backtest(
         for fold, start, end in row_fold_bounds(positioned.count(), n_splits)
         if end > start
     ]
-    predictions, failures = save_predictions(tasks, fitter, parallelism)
+    predictions, failures = save_predictions(tasks, fitter, parallelism, state)
     metrics = EV.metrics_long(predictions.withColumn("scheme", F.lit(scheme)), ["scheme", "model", "fold"])
     if failures:
         metrics = metrics.unionByName(_failure_rows(positioned.sparkSession, scheme, failures))
@@ -470,30 +487,44 @@ def gaussian_nb_parameters(positioned: DataFrame, n_splits: int = 5, smoothing:
     """Per (fold, class, feature_index): prior, mean and smoothed population variance.
 
     The variance adds ``smoothing`` times the largest population variance of
-    any slot over the fold's whole training set. All sums are one grouped
-    aggregation over the exploded training vectors.
+    any slot over the fold's whole training set. Every row is read once: folds
+    only add blocks of rows to those before, so counts, means and squared
+    deviations are taken per block and merged.
     """
-    folds = expanding_row_folds(positioned, n_splits).filter(F.col("role") == "train")
-    cells = folds.select(
-        "fold", F.col("label").cast("int").alias("class"), F.posexplode("features").alias("feature_index", "x")
+    starts = [start for _, start, _ in row_fold_bounds(positioned.count(), n_splits)]
+    position = F.col("position")
+    block = sum(((position >= start).cast("int") for start in starts), F.lit(0))
+    cells = positioned.filter(position < starts[-1]).select(
+        block.alias("block"), F.col("label").cast("int").alias("class"), F.posexplode("features").alias("feature_index", "x")
+    )
+    parts = (
+        cells.groupBy("block", "class", "feature_index")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.var_pop("x").alias("v"))
+        .select("*", F.explode(F.sequence(F.col("block") + 1, F.lit(n_splits))).alias("fold"))
     )
-    per_class = cells.groupBy("fold", "class", "feature_index").agg(
-        F.count(F.lit(1)).alias("__n"), F.avg("x").alias("mean"), F.var_pop("x").alias("__var")
+    per_class = _merged_moments(parts, ["fold", "class", "feature_index"])
+    overall = _merged_moments(parts, ["fold", "feature_index"])
+    whole = overall.groupBy("fold").agg(F.max("n").alias("rows"), (F.lit(smoothing) * F.max("v")).alias("least"))
+    return per_class.join(whole, ["fold"]).select(
+        F.col("fold").cast("int").alias("fold"),
+        "class",
+        F.col("feature_index").cast("int").alias("feature_index"),
+        (F.col("n") / F.col("rows")).alias("prior"),
+        F.col("m").alias("mean"),
+        (F.col("v") + F.col("least")).alias("variance"),
     )
-    overall = cells.groupBy("fold", "feature_index").agg(F.var_pop("x").alias("__v"))
-    eps = overall.groupBy("fold").agg((F.lit(smoothing) * F.max("__v")).alias("__eps"))
-    sizes = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("__m"))
+
+
+def _merged_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Count ``n``, mean ``m`` and population variance ``v`` per key of parts that have their own."""
+    together = Window.partitionBy(*keys)
+    mean = F.sum(F.col("n") * F.col("m")).over(together) / F.sum("n").over(together)
+    spread = F.col("n") * (F.col("v") + (F.col("m") - F.col("mean")) ** 2)
     return (
-        per_class.join(eps, ["fold"], "inner")
-        .join(sizes, ["fold"], "inner")
-        .select(
-            F.col("fold").cast("int").alias("fold"),
-            F.col("class").cast("int").alias("class"),
-            F.col("feature_index").cast("int").alias("feature_index"),
-            (F.col("__n") / F.col("__m")).alias("prior"),
-            "mean",
-            (F.col("__var") + F.col("__eps")).alias("variance"),
-        )
+        parts.withColumn("mean", mean)
+        .withColumn("spread", spread)
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"), F.first("mean").alias("m"), (F.sum("spread") / F.sum("n")).alias("v"))
     )
 
 
@@ -538,7 +569,8 @@ def grid_search(
     ``rows`` carry features, label and an ``inner_col`` fold number 1..k.
     Returns the (model, params, score, is_best) table and the refit models.
     Every (candidate, inner fold) fit is an independent Spark job; up to
-    ``parallelism`` of them run at once. Ties go to the first candidate in
+    ``parallelism`` of them run at once. Boosted trees that differ only in their
+    rounds are scored at stages of one fit. Ties go to the first candidate in
     listed order.
     """
     spark = rows.sparkSession
@@ -548,25 +580,37 @@ def grid_search(
     sizes = {r[inner_col]: r["n"] for r in data.groupBy(inner_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
 
-    def inner_accuracy(task) -> float:
-        name, cand, j = task
-        train = data.filter(F.col(inner_col) != j)
-        test = data.filter(F.col(inner_col) == j)
-        model = make_estimator(name, total - sizes.get(j, 0), cand).fit(train)
-        acc = (
-            model.transform(test)
-            .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
-            .first()["a"]
-        )
-        return acc if acc is not None else 0.0
+    correct = F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")
+
+    def accuracies(task) -> list[float]:
+        """The accuracy on one inner fold of candidates that share a fit."""
+        name, cands, j = task
+        inside = F.col(inner_col) == j
+        if "rounds" in cands[0]:
+            stages, state = [c["rounds"] for c in cands], new_run_dir(spark, "boosting")
+            marked = rows.select("features", "label", (~inside).alias("train"))
+            boosting.boost(marked, state, max(stages), cands[0]["rate"], cands[0]["max_depth"], tuple(stages))
+            tests = [boosting.predicted(boosting.margins_after(spark, state, k).filter(~F.col("train"))) for k in stages]
+        else:
+            model = make_estimator(name, total - sizes.get(j, 0), cands[0]).fit(data.filter(~inside))
+            tests = [model.transform(data.filter(inside))]
+        return [test.agg(correct).first()["a"] or 0.0 for test in tests]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for name, grid in grids.items():
                 cands = candidates(grid)
-                tasks = [(name, cand, j) for cand in cands for j in range(1, k + 1)]
-                accs = list(pool.map(inner_accuracy, tasks))
-                scores = [float(np.mean(accs[i * k : (i + 1) * k])) for i in range(len(cands))]
+                fits: dict = {}
+                for i, cand in enumerate(cands):
+                    # Boosted trees of fewer rounds are stages of the longest fit with the same settings.
+                    own = i if "rounds" not in cand else tuple(v for k, v in cand.items() if k != "rounds")
+                    fits.setdefault(own, []).append(i)
+                tasks = [(name, [cands[i] for i in same], j) for same in fits.values() for j in range(1, k + 1)]
+                accs = np.array([np.zeros(k)] * len(cands))
+                done = pool.map(accuracies, tasks)
+                for (same, j), found in zip(((same, j) for same in fits.values() for j in range(k)), done, strict=True):
+                    accs[same, j] = found
+                scores = [float(np.mean(a)) for a in accs]
                 best = max(range(len(cands)), key=lambda i: (scores[i], -i))
                 for i, cand in enumerate(cands):
                     results.append((name, {kk: str(v) for kk, v in cand.items()}, scores[i], i == best))

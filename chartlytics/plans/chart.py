@@ -125,7 +125,6 @@ def chart_entries_in_period(
     end=None,
 ) -> DataFrame:
     """Entries in one period: an inclusive date range, a year, or a year and quarter."""
-    entries = entries_of(spark, folder)
     if start is not None or end is not None:
         lo = _dt.date.fromisoformat(str(start)) if start is not None else _dt.date.min
         hi = _dt.date.fromisoformat(str(end)) if end is not None else _dt.date.max
@@ -134,9 +133,9 @@ def chart_entries_in_period(
         hi = (_dt.date(year + (quarter == 4), (3 * quarter) % 12 + 1, 1)) - _dt.timedelta(days=1)
     else:
         lo, hi = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
-    return entries.filter(F.col("chart_date").between(F.lit(lo), F.lit(hi))).select(
-        *ENTRY_KEY_COLS, "rank"
-    )
+    # An entry's credits share its chart day, so the period can go first.
+    inside = F.col("chart_date").between(F.lit(lo), F.lit(hi))
+    return E.chart_entries(feed.valid_credits(feed.chart_credits(spark, folder), inside)).select(*ENTRY_KEY_COLS, "rank")
 
 
 CHART_ENTRIES_IN_PERIOD_SQL = with_ctes(

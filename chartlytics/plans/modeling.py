@@ -140,10 +140,12 @@ def _write_metrics(spark: SparkSession, metrics: DataFrame, job: str) -> DataFra
     return read_metrics_report(spark, path)
 
 
-def run_backtest(spark: SparkSession, folder: str, models, scheme: str = "all", job: str = "backtest") -> DataFrame:
+def run_backtest(
+    spark: SparkSession, folder: str, models, scheme: str = "all", job: str = "backtest", state: str | None = None
+) -> DataFrame:
     positioned = _positioned(spark, folder, scheme)
     try:
-        metrics = M.backtest(positioned, models, scheme)
+        metrics = M.backtest(positioned, models, scheme, state=state)
         return _write_metrics(spark, metrics, job)
     finally:
         positioned.unpersist()
@@ -174,9 +176,13 @@ def boosted_trees_fast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return run_backtest(spark, folder, ["boosted_trees_fast"], job="boosted_trees_fast_backtest")
 
 
-def boosted_trees_long_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Gradient-boosted trees, 1000 rounds at rate 0.1 with checkpoints, on the expanding folds."""
-    return run_backtest(spark, folder, ["boosted_trees_long"], job="boosted_trees_long_backtest")
+def boosted_trees_long_backtest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Gradient-boosted trees, 1000 rounds at rate 0.1, on the expanding time folds.
+
+    The fits take long. Started again with the same folder ``state``, a stopped
+    run goes on from the rounds that it saved there.
+    """
+    return run_backtest(spark, folder, ["boosted_trees_long"], job="boosted_trees_long_backtest", state=state)
 
 
 def rbf_svm_approx_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,9 +244,9 @@ def grid_search_single(
     spark: SparkSession, folder: str, model: str = "logistic_regression", grid: dict | None = None
 ) -> DataFrame:
     """Search one model's whole grid over every prepared row with stratified inner folds; refit the best."""
-    dm = M.design_matrix(prepared_features(spark, folder))
-    positioned = FO.time_positions(dm)
-    ranked = FO.class_ranks(positioned)
+    path = new_run_dir(spark, "matrix")
+    FO.class_ranks(FO.time_positions(M.design_matrix(prepared_features(spark, folder)))).write.parquet(path)
+    ranked = spark.read.parquet(path)
     n = ranked.count()
     n0 = ranked.filter(F.col("label") == 0).count()
     rows = _inner_folds_single(ranked, n, n0)
@@ -267,9 +273,9 @@ def nested_grid_search(spark: SparkSession, folder: str, grids: dict | None = No
     Writes every candidate's score per (scheme, model, fold) with the best
     marked, after refitting the best candidate on each outer training set.
     """
-    dm = M.design_matrix(prepared_features(spark, folder), scheme)
-    positioned = FO.time_positions(dm)
-    inner = FO.stratified_inner_folds(positioned).persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_run_dir(spark, "matrix")
+    FO.time_positions(M.design_matrix(prepared_features(spark, folder), scheme)).write.parquet(path)
+    inner = FO.stratified_inner_folds(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = []
         for fold in [r["fold"] for r in inner.select("fold").distinct().orderBy("fold").collect()]:
@@ -285,6 +291,11 @@ def nested_grid_search(spark: SparkSession, folder: str, grids: dict | None = No
         inner.unpersist()
 
 
+def logistic_regression_nested_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best strength and kind of penalty of a logistic regression in every expanding time fold."""
+    return nested_grid_search(spark, folder, {"logistic_regression": M.GRIDS["logistic_regression"]})
+
+
 # --- forecasting -------------------------------------------------------------------------
 
 

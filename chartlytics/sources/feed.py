@@ -28,24 +28,6 @@ def read_raw_credits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_CREDIT_SCHEMA).parquet(path)
 
 
-def read_raw_credits_csv(
-    spark: SparkSession, path: str, sep: str = ",", header: bool = True
-) -> DataFrame:
-    """Read a delimited chart feed with the declared raw schema, no inference.
-
-    ``src_pos`` is expected as a column of the file; feeds without one should
-    be given a position column before they reach the jobs.
-    """
-    return (
-        spark.read.schema(RAW_CREDIT_SCHEMA)
-        .option("header", header)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 def chart_credits(spark: SparkSession, folder: str) -> DataFrame:
     """The raw ``chart_credits`` table of a data folder."""
     return read_raw_credits(spark, table_path(folder, "chart_credits"))
@@ -66,25 +48,36 @@ def failure_reason(chart_date: Column | None = None) -> Column:
     )
 
 
+def with_status(raw: DataFrame) -> DataFrame:
+    """``chart_date`` and ``status`` for every row as it comes, repeats included."""
+    rows = raw.select(*RAW_COLUMNS).withColumn("chart_date", parse_chart_date("date"))
+    return rows.withColumn("status", failure_reason(F.col("chart_date")))
+
+
 def classify_credits(raw: DataFrame) -> DataFrame:
     """Collapse exact repeats and add ``chart_date`` and ``status`` to every row.
 
-    Rows are hash-partitioned by (market, id) once. Rows with the same
-    ``src_pos`` are copies, so they meet in one partition, one of them is kept
-    without a further shuffle, and columns that a job does not use are never read; the same partitioning serves every later
-    per-track step (entry de-duplication, track sums, per-track lag windows).
-    A track's rows are bounded by its chart days, so no partition key is hot.
+    Rows with the same ``src_pos`` are copies, so they meet in one partition and
+    one of them is kept. Valid rows are dealt by track, invalid ones, which may
+    lack an id, by their position, so that no group of them piles up.
     """
-    rows = raw.select(*RAW_COLUMNS).repartition("market", "id")
-    rows = rows.dropDuplicates(["market", "id", "src_pos"])
-    return rows.withColumn("chart_date", parse_chart_date("date")).withColumn(
-        "status", failure_reason(F.col("chart_date"))
-    )
+    position = F.when(F.col("status") != VALID, F.col("src_pos"))
+    dealt = with_status(raw).withColumn("invalid_pos", position).repartition("market", "id", "invalid_pos")
+    return dealt.dropDuplicates(["market", "id", "invalid_pos", "src_pos"]).drop("invalid_pos")
 
 
-def valid_credits(raw: DataFrame) -> DataFrame:
-    """The clean credit rows of a raw feed, in the clean table's schema."""
-    return classify_credits(raw).filter(F.col("status") == VALID).select(*CREDIT_COLUMNS)
+def valid_credits(raw: DataFrame, where: Column | None = None) -> DataFrame:
+    """The clean credit rows of a raw feed, in the clean table's schema, without exact repeats.
+
+    Invalid rows, and rows outside ``where``, which may use ``chart_date``, go
+    before anything is shuffled. The rest is dealt by (market, id) once; the
+    same partitioning serves every later per-track step (entry de-duplication,
+    track sums, per-track lag windows). A track's rows are bounded by its chart
+    days, so no partition key is hot.
+    """
+    valid = with_status(raw).filter(F.col("status") == VALID)
+    kept = valid if where is None else valid.filter(where)
+    return kept.repartition("market", "id").dropDuplicates(["market", "id", "src_pos"]).select(*CREDIT_COLUMNS)
 
 
 def quarantined_credits(raw: DataFrame) -> DataFrame:
@@ -148,6 +141,5 @@ __all__ = [
     "read_clean_credits",
     "read_quarantine",
     "read_raw_credits",
-    "read_raw_credits_csv",
     "valid_credits",
 ]

@@ -8,6 +8,8 @@ import pytest
 
 from chartlytics.operators import features, profile, timeseries
 from chartlytics.session import new_run_dir
+from chartlytics.sources import feed
+from helpers import raw_rows
 
 
 def test_constant_series_has_no_autocorrelation(spark):
@@ -37,3 +39,35 @@ def test_prepared_table_keeps_its_continents(spark, fmt, values):
     back = features.read_prepared_features(spark, path, fmt)
     assert back.dtypes == written.dtypes
     assert sorted(back.collect()) == sorted(written.collect())
+
+
+def test_spellings_of_one_continent_share_a_column(spark):
+    df = spark.createDataFrame([("North America",), ("north america",), ("Asia",), (None,)], "continent string")
+    out = features.one_hot(df, "continent", "continent", ["Asia", "North America", "north america"])
+    assert out.columns == ["continent", "continent_asia", "continent_north_america"]
+    assert [r.continent_north_america for r in out.collect()] == [True, True, False, False]
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_invalid_rows_go_before_the_shuffle(spark):
+    good = [{"id": f"t{k}", "artist": "A", "date": "2020-01-01", "rank": 1 + k} for k in range(3)]
+    bad = [{"id": None, "artist": "A", "date": "2020-01-01", "rank": 5} for _ in range(400)]
+    raw = raw_rows(spark, [*good, *bad, {**good[0], "src_pos": 1}])
+    steps = plan(feed.valid_credits(raw)).splitlines()
+    where = {name: next(k for k, line in enumerate(steps) if name in line) for name in ("RepartitionByExpression", "Filter")}
+    assert where["Filter"] > where["RepartitionByExpression"]
+    assert feed.valid_credits(raw).count() == 3
+    # Rows without an id are dealt by their position, and every one of them is quarantined once.
+    assert feed.quarantined_credits(raw).count() == 400
+    assert "invalid_pos" in next(line for line in plan(feed.classify_credits(raw)).splitlines() if "RepartitionBy" in line)
+
+
+def test_release_dates_are_looked_up_once_per_track(spark):
+    day = dt.date(2020, 1, 5)
+    entries = spark.createDataFrame([("m", "a", day), ("m", "a", day), ("n", "a", day), ("m", "b", day)], "market string, id string, chart_date date")
+    releases = spark.createDataFrame([("a", dt.date(2020, 1, 1))], "track_id string, release_date date")
+    out = features.release_gap_days(entries, releases)
+    assert sorted((r.market, r.id, r.gap_days) for r in out.collect()) == [("m", "a", 4), ("m", "a", 4), ("m", "b", None), ("n", "a", 4)]

@@ -66,7 +66,7 @@ def month_rows(spark):
             now, then = int(strength > 0.5), int(strength + 0.3 * rng.random() > 0.65)
             month = dt.date(2020, k + 1, 1)
             rows.append(("M", str(track), month, int(200 - 199 * strength), 5, now, 0, 1, None, *[0.5] * 7, then))
-    types = "int, ".join(monthly.FEATURES[:6]) + " int, " + " double, ".join(monthly.FEATURES[6:]) + " double"
+    types = " int, ".join(monthly.FEATURES[:6]) + " int, " + " double, ".join(monthly.FEATURES[6:]) + " double"
     return spark.createDataFrame(rows, f"market string, id string, month date, {types}, target int")
 
 
