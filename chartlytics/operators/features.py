@@ -70,10 +70,22 @@ def prepare_chart_features(
     releases: DataFrame,
     cutoff=DEFAULT_CUTOFF,
     continents: list[str] | None = None,
+    tracks: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole feature job from valid credit rows and the per-track release table."""
+    """The whole feature job from valid credit rows and the per-track release table.
+
+    With ``tracks`` (market, id) only their rows are returned. Totals of
+    artists, titles and markets still come from all valid rows.
+    """
     firsts = first_credits(valid)
     entries = first_per(firsts, ENTRY_KEYS).select(*ENTRY_KEYS, *ENTRY_VALUES)
+    if continents is None:
+        continents = distinct_categories(entries, "continent")
+    labels = title_popularity(entries).select("market", "title", "popularity")
+    entries = min_max_scale(entries, ["loudness"], by=["market"], suffix="_normalized")
+    if tracks is not None:
+        firsts = firsts.join(tracks, ["market", "id"], "left_semi")
+        entries = entries.join(tracks, ["market", "id"], "left_semi")
 
     artists = artist_features(valid, cutoff).select(
         F.col("market").alias("__market"), F.col("artist").alias("__artist"), "superstar", "top50_counts"
@@ -84,25 +96,21 @@ def prepare_chart_features(
     release = releases.select(F.col("track_id").alias("id"), "release_date")
     # Release dates join one row per market and track, so that a track that
     # charts in every market does not bring all its days to one task.
-    tracks = (
+    track_values = (
         firsts.select("market", "id", "artists")
         .join(avg, ["market", "artists"], "left")
         .groupBy("market", "id")
         .agg(F.coalesce(F.sum("artist_avg_points"), F.lit(0.0)).alias("artist_points"))
         .join(release, ["id"], "left")
     )
-    labels = title_popularity(entries).select("market", "title", "popularity")
 
     df = (
         entries.join(artists, same_artist, "left")
         .drop("__market", "__artist")
         .join(labels, ["market", "title"], "left")
-        .join(tracks, ["market", "id"], "left")
+        .join(track_values, ["market", "id"], "left")
     )
     df = calendar_popularity_lags(df)
-    df = min_max_scale(df, ["loudness"], by=["market"], suffix="_normalized")
-    if continents is None:
-        continents = distinct_categories(entries, "continent")
     df = one_hot(df, "continent", "continent", continents)
     df = df.withColumns(
         {

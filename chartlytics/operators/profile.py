@@ -3,10 +3,10 @@ frequency tables, histograms, kernel densities, correlations, catalogue sizes.
 
 Statistics over several columns are computed in one aggregation pass and the
 one-row result is reshaped to long form afterwards, so the wide table is read
-once and no row is multiplied before the shuffle. Exact quantiles use
-``percentile`` (a partial aggregate keyed by distinct value); the approximate
-forms use ``percentile_approx`` and ``approx_count_distinct`` for inputs too
-large for exact ones.
+once and no row is multiplied before the shuffle. Exact quantiles come
+from counted values in ordered ranges (:func:`exact_quantiles`); the approximate
+forms use ``percentile_approx`` and ``approx_count_distinct`` where one pass has
+to do.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlytics.schema import AUDIO_FEATURES
+from chartlytics.session import new_run_dir
 
 
 def _long_from_wide(wide: DataFrame, keys: Sequence[str], items: Sequence[str], stats: Sequence[str], name: str) -> DataFrame:
@@ -50,6 +51,51 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """One row with the linearly interpolated quantiles of each column, as arrays ``<col>__q``.
+
+    Values are counted, dealt into ordered ranges and written once with their
+    range. Running totals of the ranges tell which of them hold the wanted
+    ranks, and only those are put in order. No task holds more than one range,
+    however many distinct values there are. Nulls don't count; a column without
+    values has null for an array.
+    """
+    spark = df.sparkSession
+    cells = F.array(*(F.struct(F.lit(i).alias("item"), F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)))
+    counted = df.select(F.explode(cells).alias("cell")).select("cell.*").filter("x IS NOT NULL").groupBy("item", "x").count()
+    path = new_run_dir(spark, "value_ranges")
+    counted.repartitionByRange("item", "x").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.schema("item int, x double, count long, part int").parquet(path)
+
+    item = Window.partitionBy("item")
+    before = item.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    places = F.array(*(F.struct(F.lit(k).alias("k"), (F.lit(s) * (F.col("total") - 1)).alias("at")) for k, s in enumerate(shares)))
+    wanted = (
+        ranged.groupBy("item", "part")
+        .agg(F.sum("count").alias("size"))
+        .withColumns({"start": F.coalesce(F.sum("size").over(before), F.lit(0)), "total": F.sum("size").over(item)})
+        .withColumn("place", F.explode(places))
+        .select("item", "part", "start", "size", "place.*")
+        .withColumn("rank", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))))
+        .filter("rank >= start AND rank < start + size")
+    )
+    # Ranges are put in order once, however many ranks they hold.
+    running = Window.partitionBy("item", "part").orderBy("x")
+    ends = ranged.join(F.broadcast(wanted.select("item", "part").distinct()), ["item", "part"], "left_semi").withColumn(
+        "end", F.sum("count").over(running)
+    )
+    value = F.min(F.when(F.col("start") + F.col("end") > F.col("rank"), F.col("x")))
+    found = ends.join(F.broadcast(wanted), ["item", "part"]).groupBy("item", "k", "at", "rank").agg(value.alias("x"))
+    low, high = F.min_by("x", "rank"), F.max_by("x", "rank")
+    mixed = (F.ceil("at") - F.col("at")) * low + (F.col("at") - F.floor("at")) * high
+    quantiles = found.groupBy("item", "k", "at").agg(F.when(low == high, low).otherwise(mixed).alias("q"))
+    arrays = [
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("item") == i, F.struct("k", "q")))), lambda e: e["q"])
+        for i in range(len(cols))
+    ]
+    return quantiles.agg(*(F.when(F.size(a) > 0, a).alias(f"{c}__q") for c, a in zip(cols, arrays, strict=True)))
+
+
 DESCRIBE_STATS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -58,16 +104,14 @@ def describe(df: DataFrame, cols: Sequence[str] = AUDIO_FEATURES) -> DataFrame:
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
         aggs += [
             F.count(x).alias(f"{c}__count"),
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.agg(*aggs).crossJoin(F.broadcast(exact_quantiles(df, cols, [0.25, 0.5, 0.75])))
     for c in cols:
         wide = wide.withColumns(
             {f"{c}__q{p}": F.col(f"{c}__q")[i] for i, p in enumerate((25, 50, 75))}
@@ -109,7 +153,7 @@ def box_stats(df: DataFrame, cols: Sequence[str] = AUDIO_FEATURES, whisker: floa
     q1 - whisker IQR and q3 + whisker IQR, so whiskers and outliers come from
     one pass after the quartiles.
     """
-    quart = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(f"{c}__q") for c in cols])
+    quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     fences = quart.select(
         *[
             e
@@ -258,6 +302,10 @@ def bucket_counts(
     return out.drop("__all")
 
 
+#: Bandwidths beyond which a value adds nothing to a density: exp(-50) is below 1e-21.
+KERNEL_REACH = 10
+
+
 def gaussian_kde(
     df: DataFrame,
     value: str,
@@ -268,10 +316,12 @@ def gaussian_kde(
     """Gaussian kernel density per group with Scott's bandwidth, on an even grid.
 
     h = sample std x n^(-1/5); the grid runs from min - pad h to max + pad h.
-    Values are pre-counted, so the grid is evaluated once per distinct value;
-    groups with fewer than two values or h = 0 are omitted.
+    Values are counted first, and each distinct value meets only the grid points
+    within ``KERNEL_REACH`` bandwidths: the larger the data, the narrower the
+    bandwidth and the fewer the points. Groups with fewer than two values or
+    h = 0 are omitted.
     """
-    vals = df.select(*by, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    vals = df.select(*by, F.col(value).cast("double").alias("v")).dropna()
     stats = (
         vals.groupBy(*by)
         .agg(
@@ -284,30 +334,25 @@ def gaussian_kde(
         .withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2))
         .filter(F.col("__h") > 0)
     )
-    grid = stats.select(
-        *by,
-        "__n",
-        "__h",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-        "__lo",
-        "__hi",
-    ).withColumn(
-        "x",
-        F.col("__lo") - pad * F.col("__h")
-        + F.col("point") * ((F.col("__hi") - F.col("__lo") + 2 * pad * F.col("__h")) / (points - 1)),
-    )
+    width = (F.col("__hi") - F.col("__lo") + 2 * pad * F.col("__h")) / (points - 1)
+    stats = stats.withColumns({"__from": F.col("__lo") - pad * F.col("__h"), "__step": width})
+    x = F.col("__from") + F.col("point") * F.col("__step")
     counted = vals.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("__c"))
-    kernel = F.col("__c") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.pow(F.col("__h"), 2)))
-    return (
-        grid.join(counted, list(by), "inner")
-        .groupBy(*by, "point", "x", "__n", "__h")
+    nearest = [(F.col("v") + side * KERNEL_REACH * F.col("__h") - F.col("__from")) / F.col("__step") for side in (-1, 1)]
+    first, last = F.greatest(F.ceil(nearest[0]), F.lit(0)), F.least(F.floor(nearest[1]), F.lit(points - 1))
+    kernel = F.col("__c") * F.exp(-F.pow(x - F.col("v"), 2) / (2 * F.pow(F.col("__h"), 2)))
+    # A value always has points in reach unless they lie further apart than the reach.
+    sums = (
+        counted.join(stats, list(by), "inner")
+        .filter(first <= last)
+        .withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .groupBy(*by, "point")
         .agg(F.sum(kernel).alias("__s"))
-        .select(
-            *by,
-            "point",
-            "x",
-            (F.col("__s") / (F.col("__n") * F.col("__h") * math.sqrt(2 * math.pi))).alias("density"),
-        )
+    )
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    scale = F.col("__n") * F.col("__h") * math.sqrt(2 * math.pi)
+    return grid.join(sums, [*by, "point"], "left").select(
+        *by, "point", x.alias("x"), (F.coalesce("__s", F.lit(0.0)) / scale).alias("density")
     )
 
 

@@ -16,6 +16,7 @@ from chartlytics.operators import artists as A
 from chartlytics.operators import entries as E
 from chartlytics.operators import features as FE
 from chartlytics.operators import popularity as P
+from chartlytics.plans import refresh
 from chartlytics.plans.sqlparts import (
     ENTRIES_CTE,
     POPULAR_ENTRIES_CTE,
@@ -428,27 +429,12 @@ FROM entries e LEFT JOIN releases r ON r.track_id = e.id""",
 )
 
 
-def build_prepared_features(spark: SparkSession, folder: str) -> str:
-    """Run the whole feature job and write its tables; returns the feature table path.
-
-    Steps: validate and quarantine the raw feed into a clean credit table,
-    merge the crawl log into a release table, compute the features from the
-    written tables, and write the prepared feature table.
-    """
-    run = new_run_dir(spark, "features")
-    credits_dir = feed.ingest_chart_feed(feed.chart_credits(spark, folder), f"{run}/credits")
-    release_dir = releases.write_release_table(
-        releases.upsert_release_dates(releases.track_releases(spark, folder)), f"{run}/releases"
-    )
-    valid = feed.read_clean_credits(spark, credits_dir)
-    release = releases.read_release_table(spark, release_dir)
-    prepared = FE.prepare_chart_features(valid, release)
-    return FE.write_prepared_features(prepared, f"{run}/prepared")
-
-
-def prepared_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared feature table, written and reloaded with its declared schema."""
-    return FE.read_prepared_features(spark, build_prepared_features(spark, folder))
+def prepared_features(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The feature table written at ``table``, or a new one made from the raw tables of ``folder``."""
+    if table is None:
+        raw = feed.chart_credits(spark, folder), releases.track_releases(spark, folder)
+        table = refresh.first_version(spark, *raw).prepared
+    return FE.read_prepared_features(spark, table)
 
 
 def prepare_chart_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that prepare, fold, train and evaluate the next-month popularity classifiers.
 
-Every job starts from the prepared feature table (written and reloaded with
-its declared schema by :func:`chartlytics.plans.chart.prepared_features`).
+Every job starts from the prepared feature table. Fold jobs and backtests take
+the path of a written one as ``table``; without it the raw tables are prepared
+first (:func:`chartlytics.plans.chart.prepared_features`).
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ ENTRY_KEYS = ["market", "title", "id", "chart_date"]
 PREPARED_CTE = "prepared AS (\n" + PREPARE_CHART_FEATURES_SQL.strip() + "\n)"
 
 
-def _positioned(spark: SparkSession, folder: str, scheme: str = "all") -> DataFrame:
+def _positioned(spark: SparkSession, folder: str, scheme: str = "all", table: str | None = None) -> DataFrame:
     """Persisted design matrix rows with their time-order position."""
-    dm = M.design_matrix(prepared_features(spark, folder), scheme)
+    dm = M.design_matrix(prepared_features(spark, folder, table), scheme)
     return FO.time_positions(dm).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -56,9 +57,9 @@ def design_matrix(spark: SparkSession, folder: str, scheme: str = "all") -> Data
     return M.design_matrix(prepared_features(spark, folder), scheme)
 
 
-def expanding_row_folds(spark: SparkSession, folder: str) -> DataFrame:
+def expanding_row_folds(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Five expanding folds by row count over the time-ordered prepared rows."""
-    positioned = FO.time_positions(prepared_features(spark, folder).select(*ENTRY_KEYS))
+    positioned = FO.time_positions(prepared_features(spark, folder, table).select(*ENTRY_KEYS))
     return FO.expanding_row_folds(positioned).select(*ENTRY_KEYS, "fold", "role", "position")
 
 
@@ -85,9 +86,9 @@ folds AS (
 EXPANDING_ROW_FOLDS_SQL = "WITH " + ROW_FOLDS_CTE + "\nSELECT * FROM folds\n"
 
 
-def fold_periods(spark: SparkSession, folder: str) -> DataFrame:
+def fold_periods(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """First and last chart date and size of every train and test set of the row folds."""
-    return FO.fold_periods(expanding_row_folds(spark, folder))
+    return FO.fold_periods(expanding_row_folds(spark, folder, table))
 
 
 FOLD_PERIODS_SQL = (
@@ -100,9 +101,9 @@ FROM folds GROUP BY fold, role
 )
 
 
-def expanding_date_folds(spark: SparkSession, folder: str) -> DataFrame:
+def expanding_date_folds(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Five expanding folds by calendar span, never splitting a chart date."""
-    return FO.expanding_date_folds(prepared_features(spark, folder).select(*ENTRY_KEYS)).select(
+    return FO.expanding_date_folds(prepared_features(spark, folder, table).select(*ENTRY_KEYS)).select(
         *ENTRY_KEYS, "fold", "role"
     )
 
@@ -124,10 +125,10 @@ FROM prepared p JOIN fb ON p.chart_date <= fb.te
 )
 
 
-def stratified_inner_folds(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_inner_folds(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Inner class-stratified fold of every outer training row, for cross-validated tuning."""
     positioned = FO.time_positions(
-        prepared_features(spark, folder).select(*ENTRY_KEYS, F.col("target").alias("label"))
+        prepared_features(spark, folder, table).select(*ENTRY_KEYS, F.col("target").alias("label"))
     )
     return FO.stratified_inner_folds(positioned).select(*ENTRY_KEYS, "fold", "inner_fold")
 
@@ -141,9 +142,16 @@ def _write_metrics(spark: SparkSession, metrics: DataFrame, job: str) -> DataFra
 
 
 def run_backtest(
-    spark: SparkSession, folder: str, models, scheme: str = "all", job: str = "backtest", state: str | None = None
+    spark: SparkSession,
+    folder: str,
+    models,
+    scheme: str = "all",
+    job: str = "backtest",
+    state: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    positioned = _positioned(spark, folder, scheme)
+    """Backtest ``models`` on the expanding time folds and write the metrics of ``job``."""
+    positioned = _positioned(spark, folder, scheme, table)
     try:
         metrics = M.backtest(positioned, models, scheme, state=state)
         return _write_metrics(spark, metrics, job)

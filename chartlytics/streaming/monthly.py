@@ -1,69 +1,35 @@
 """Streaming monthly popularity per track: best rank, chart days, top-50 flag.
 
-Valid feed rows are grouped by (market, id, month) in ``applyInPandasWithState``.
-A key's state holds its best rank and the set of chart days seen (at most one
-month of days), so repeats and re-scrapes never raise the day count, and a late
-row updates its own month whenever it arrives; there is no watermark because
-no row may be dropped. Every change of a key emits a new version of its row
-to an append-only change log (the file sink, exactly once per batch); the
-monthly table is the latest version per key, see :func:`read_monthly_table`.
+Valid feed rows are aggregated by (market, id, month). A key's state is its
+best rank and one bit for every day of the month that the track charted, so
+repeats and re-scrapes never raise the day count, and a late row updates its own
+month whenever it arrives; there is no watermark because no row may be
+dropped. Every batch appends the new version of each key that it changed to a
+log; the monthly table is the latest version per key, see
+:func:`read_monthly_table`. A batch that is run again repeats its versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chartlytics.functions.dates import month_start
-from chartlytics.sources.feed import VALID
-from chartlytics.streaming.ingest import classified_stream, read_feed_stream
+from chartlytics.sources.feed import VALID, with_status
+from chartlytics.streaming.ingest import read_feed_stream
 
 KEYS = ["market", "id", "month"]
 OUTPUT_SCHEMA = "market string, id string, month date, best_rank int, appearances long, popular int, version long"
-STATE_SCHEMA = "best_rank int, days array<int>, version long"
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best, days, version = None, set(), 0
-    if state.exists:
-        best, stored, version = state.get
-        days = set(stored)
-    for pdf in batches:
-        low = int(pdf["rank"].min())
-        best = low if best is None else min(best, low)
-        days.update(int(d) for d in pdf["day"])
-    version += 1
-    state.update((best, sorted(days), version))
-    market, track, month = key
-    yield pd.DataFrame(
-        {
-            "market": [market],
-            "id": [track],
-            "month": [month],
-            "best_rank": [best],
-            "appearances": [len(days)],
-            "popular": [1 if best <= 50 else 0],
-            "version": [version],
-        }
-    )
 
 
-def monthly_popularity_stream(valid_rows: DataFrame) -> DataFrame:
-    """Versioned (market, id, month) rows from a stream of valid credit rows."""
-    rows = valid_rows.select(
-        "market",
-        "id",
-        month_start("chart_date").alias("month"),
-        "rank",
-        F.unix_date("chart_date").alias("day"),
-    )
-    return rows.groupBy(*KEYS).applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def monthly_popularity(valid_rows: DataFrame) -> DataFrame:
+    """One row per (market, id, month) of valid credit rows, streamed or not."""
+    day = F.expr("shiftleft(1L, dayofmonth(chart_date))")
+    return (
+        valid_rows.groupBy("market", "id", month_start("chart_date").alias("month"))
+        .agg(F.min("rank").alias("best_rank"), F.bit_count(F.bit_or(day)).cast("long").alias("appearances"))
+        .withColumn("popular", (F.col("best_rank") <= 50).cast("int"))
     )
 
 
@@ -76,14 +42,16 @@ def start_monthly_popularity(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from raw feed files to the monthly change log."""
-    feed = classified_stream(read_feed_stream(spark, source, max_files_per_trigger))
-    valid = feed.filter(F.col("status") == VALID)
+    valid = with_status(read_feed_stream(spark, source, max_files_per_trigger)).filter(F.col("status") == VALID)
+
+    def log_changes(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("version", F.lit(batch).cast("long")).write.mode("append").parquet(log_dir)
+
     writer = (
-        monthly_popularity_stream(valid)
-        .writeStream.format("parquet")
-        .option("path", log_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        monthly_popularity(valid)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .outputMode("update")
+        .foreachBatch(log_changes)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

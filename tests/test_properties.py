@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlytics.operators import folds as FO
 from chartlytics.operators import models as M
+from chartlytics.operators import profile as P
 from chartlytics.operators import splines
 from chartlytics.operators import timeseries as TS
 from chartlytics.plans import chart, modeling, profiles, series
@@ -275,7 +276,7 @@ def test_auc_matches_pairwise_count_on_continuous_scores(spark):
     scores = np.round(rng.normal(labels * 0.8, 1.0), 3)
     rows = [("g", int(y), int(s > 0.4), float(s)) for y, s in zip(labels, scores)]
     pred = spark.createDataFrame(rows, "g string, label int, prediction int, score double")
-    got = EV.roc_auc(pred, ["g"], buckets=16).collect()[0]["auc"]
+    got = EV.roc_auc(pred, ["g"]).collect()[0]["auc"]
     pos, neg = scores[labels == 1], scores[labels == 0]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert got == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
@@ -356,3 +357,26 @@ def test_backtest_of_single_class_training_sets(spark, small):
     acc = [r for r in out if r["metric"] == "accuracy"]
     assert len(acc) == 10 and all(r["value"] == 1.0 for r in acc)
     assert all(r["value"] is None and r["error"] == "N/A" for r in out if r["metric"] == "auc")
+
+
+def test_exact_quantiles_equal_the_aggregate(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(x), float(round(y, 1)), None, 3.0) for x, y in rng.normal(size=(3001, 2))]
+    df = spark.createDataFrame([*rows, (None, float("nan"), None, None)], "a double, b double, c double, d double")
+    shares = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = P.exact_quantiles(df.repartition(8), ["a", "b", "c", "d"], shares).first()
+    expected = df.agg(*(F.percentile(c, shares).alias(f"{c}__q") for c in "abcd")).first()
+    assert [repr(got[f"{c}__q"]) for c in "abcd"] == [repr(expected[f"{c}__q"]) for c in "abcd"]
+    empty = P.describe(df.limit(0), ["a"]).first()
+    assert empty["count"] == 0 and empty.q50 is None
+
+
+def test_density_leaves_out_only_what_adds_nothing(spark):
+    values = [0.0, 0.1, 0.1, 0.4, 50.0, *np.random.default_rng(2).normal(size=3000).tolist()]
+    df = spark.createDataFrame([("a", v) for v in values], "g string, v double")
+    got = {r.point: r for r in P.gaussian_kde(df, "v", ["g"]).collect()}
+    h = np.std(values, ddof=1) * len(values) ** -0.2
+    assert len(got) == 200
+    for r in got.values():
+        full = np.exp(-((r.x - np.array(values)) ** 2) / (2 * h * h)).sum() / (len(values) * h * np.sqrt(2 * np.pi))
+        assert r.density == pytest.approx(full, rel=1e-9, abs=1e-12)
