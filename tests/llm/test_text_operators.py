@@ -233,3 +233,23 @@ def test_fingerprints_tell_likeness(spark):
     full, blank = fingerprints.compared_fingerprints(df, "text", {"same": "same", "half": "half"}).orderBy("doc_id").collect()
     assert full.fingerprint == full.same_fingerprint != full.half_fingerprint
     assert full.near_same == blank.near_same == 1 and 0.3 < full.near_half < 0.7
+
+
+def test_likeness_holds_for_sums_of_many_texts(spark):
+    from pyspark.sql import functions as F
+
+    text = "\n".join(f"Sentence number {k} is here." for k in range(100))
+    df = spark.createDataFrame([(text, text[: len(text) // 2])], "a string, b string")
+    rows = fingerprints.with_sums(df, {"a": F.col("a"), "b": F.col("b")})
+
+    def near(rows):
+        a, b = F.col("a"), F.col("b")
+        return rows.select(fingerprints.likeness(a, b, fingerprints.directions(a), fingerprints.directions(b))).first()[0]
+
+    once = near(rows)
+    # Fifteen doublings make over three million sentences.
+    for _ in range(15):
+        rows = spark.createDataFrame(
+            rows.select(*(fingerprints.combine(F.col(c), F.col(c)).alias(c) for c in "ab")).collect(), "a array<long>, b array<long>"
+        )
+    assert rows.first().a[1] > 3_000_000 and near(rows) == pytest.approx(once) and 0.5 < once < 1
