@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 #: Every element of a fingerprint vector is a sum modulo this power of two.
 MODULUS = 1 << 60
-#: Hash bits whose sentences are counted, one element for each.
-COUNTERS = 60
+#: Counters packed into one element, and the bits of each.
+PACKED, BITS = 2, 30
+#: Elements that hold packed counters, and what selects one bit for each counter.
+COUNTERS, PICK = 30, sum(1 << (BITS * k) for k in range(PACKED))
 
 
 def with_sums(docs: DataFrame, texts: dict[str, Column]) -> DataFrame:
@@ -17,7 +19,9 @@ def with_sums(docs: DataFrame, texts: dict[str, Column]) -> DataFrame:
     A vector holds sums modulo 2^60 over the parts of a text, in any order.
     Element 0 sums a hash of every paragraph (line). Element 1 counts the
     sentences, and the other elements count, for 60 hash bits, the sentences
-    that have the bit set. Sums of two texts add up to those of both together, and vectors of texts with common sentences
+    that have the bit set, two counters to an element, which holds for up to
+    2^30 (a billion) sentences in one sum. Sums of two texts add
+    up to those of both together, and vectors of texts with common sentences
     point in similar directions. A null text counts as empty, and an empty text
     is one empty paragraph. Columns of the same names are replaced.
     """
@@ -39,7 +43,7 @@ def with_sums(docs: DataFrame, texts: dict[str, Column]) -> DataFrame:
 
     def vector(name: str) -> Column:
         counters = [
-            total(f"_{name}_sentences", lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(1)))
+            total(f"_{name}_sentences", lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(PICK)))
             for k in range(COUNTERS)
         ]
         whole = total(f"_{name}_lines", lambda h: h.bitwiseAND(F.lit(MODULUS - 1)))
@@ -61,8 +65,19 @@ def as_hex(sums: Column) -> Column:
 
 
 def directions(sums: Column) -> Column:
-    """The counters as signed numbers: sentences with the bit set less those without it."""
-    return F.transform(F.slice(sums, 3, COUNTERS), lambda x: (2 * x - sums[1]).cast("double"))
+    """The packed counters as signed numbers: sentences with the bit set less those without it."""
+    packed = F.slice(sums, 3, COUNTERS)
+    return F.flatten(
+        F.transform(
+            packed,
+            lambda x: F.array(
+                *(
+                    (2 * F.shiftrightunsigned(x, BITS * k).bitwiseAND(F.lit((1 << BITS) - 1)) - sums[1]).cast("double")
+                    for k in range(PACKED)
+                )
+            ),
+        )
+    )
 
 
 def likeness(sums: Column, other: Column, own: Column, others: Column) -> Column:
