@@ -97,6 +97,43 @@ def test_page_text_keeps_a_short_article_beside_a_long_division():
     assert pages.main_text(html) == "Short\nnews"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<p>Good text <span class="ad">Buy <span>now</span> cheap shoes</span> goes on</p>', "Good text goes on"),
+        ("<ul><li class=ad>Buy<li>One<ul><li>Inner</ul><li>Two</ul>", "One\nInner\nTwo"),
+        ("<p class=promo>Shop<h2>Head</h2>Text", "Head\nText"),
+        ("<dl><dt class=ad>Buy<dd>One</dl><table><tr><td class=ad>Buy<td>Two<tr><td>Three</table>", "One\nTwo\nThree"),
+        ('<p>Story</p><div class="ad-banner">x</div><ul id="commentList"><li>y</ul><p class="site_footer">z', "Story"),
+        ('<div class="no-sidebar has-comments"><p>Story</p></div>', "Story"),
+        ("<p>One<script>x</script> block<template><div>y</template></p>", "One block"),
+        ("</p></td>Story</div></b>", "Story"),
+    ],
+)
+def test_page_text_ends_elements_as_browsers_do(html, text):
+    assert pages.main_text(f"<article>{html}</article>") == text
+
+
+def test_page_text_prefers_prose_to_links():
+    links = "".join(f"<p><a href=/{k}>Item</a> <a href=/more>more</a></p>" for k in range(12))
+    prose = [f"Sentence {k} of a story that goes on for quite some time." for k in range(6)]
+    html = f"<div>{links}</div><div>{''.join(f'<p>{p}</p>' for p in prose)}</div>"
+    assert pages.main_text(html) == "\n".join(prose)
+
+
+def test_page_text_of_many_unclosed_elements():
+    count = 50_000
+    assert pages.main_text("<article>" + "<i>a</b> " * count) == " ".join("a" * count)
+
+
+def test_page_text_of_tables(spark):
+    rows = [(1, "<p>a</p>", "old"), (1, "<p>a</p>", "old"), (None, None, "old")]
+    df = spark.createDataFrame(rows, "page_id long, html string, text string")
+    out = sorted(map(tuple, pages.extract_text(df).select("page_id", "text").collect()), key=str)
+    assert out == [(1, "a"), (1, "a"), (None, "")]
+    assert pages.extract_text(df.limit(0)).count() == 0
+
+
 def test_quality_rejects_symbols_and_short_texts(spark):
     good = [f"the house of {w} and a tree in the sun is for it that to the {w} moon and sea of blue and green hills {k} over the wide old land" for k, w in enumerate("abcdefghijklmnopqrst")]
     rows = [*enumerate(good), (100, "ab### cd$$$ " * 1 + " ".join(f"w{k}### v{k}%%%" for k in range(20))), (101, "short"), (102, None)]
