@@ -20,6 +20,17 @@ COMMON_WORDS = (
     "le la les et des de un une est que "
     "el los las y en por con del se para"
 ).split()
+#: Words of four letters or more without a vowel; hardly any language has many.
+VOWELLESS = r"(?i)(?<!\p{L})[b-df-hj-np-tv-xz]{4,}(?!\p{L})"
+#: Least and greatest share of good texts that is estimated.
+SHARES = (0.01, 0.95)
+#: Bounds on how often a rule votes good on good texts: a rule is assumed to be seldom wrong there.
+ON_GOOD = (0.95, 0.999)
+#: Greater lower bounds for rules that good texts hardly ever break, so that frequent rubbish doesn't pass for good.
+SURE = {"letters": 0.998}
+#: Bounds on how often a rule votes bad on bad texts: bad texts are of many kinds, and each breaks few rules, so
+#: the good votes of the others must not outweigh the one that it breaks.
+ON_BAD = (0.2, 0.5)
 #: Passes of the expectation-maximisation over the vote patterns.
 PASSES = 20
 
@@ -41,6 +52,8 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         {
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
             "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+            "_vowelless": F.regexp_count(text, F.lit(VOWELLESS)),
+            "_latin": text.rlike("[A-Za-z]{4}"),
             "_words": words,
         }
     )
@@ -99,7 +112,8 @@ def rule_votes() -> dict[str, Column]:
     """Each rule's vote from the counts: 1 for good text, -1 for bad, 0 where it abstains.
 
     Texts in other languages have few or none of the common words, so their
-    lack speaks against a text only where symbols abound.
+    lack speaks against a text only where symbols abound. Words without vowels
+    tell random letters from prose, and say nothing of other scripts than Latin.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
 
@@ -111,6 +125,7 @@ def rule_votes() -> dict[str, Column]:
     lines = F.col("n_dup_lines")
     repeated = F.col("n_repeat_words") / words
     common = F.col("_common") / words
+    vowelless = F.col("_vowelless") / words
     lacking = (common < 0.01) & (symbols > 0.3) & (F.col("n_words") >= 20)
     return {
         "symbols": vote(symbols, symbols < 0.05, symbols > 0.3),
@@ -118,6 +133,11 @@ def rule_votes() -> dict[str, Column]:
         "line_repeats": vote(lines, lines == 0, lines > 3),
         "window_repeats": vote(repeated, repeated < 0.02, repeated > 0.15),
         "common_words": vote(common, common > 0.08, lacking),
+        "letters": vote(
+            vowelless,
+            F.col("_latin") & (vowelless < 0.08),
+            (vowelless > 0.15) & (F.col("n_words") >= 20),
+        ),
         "enough_words": vote(words, words >= 30, words < 10),
     }
 
@@ -130,7 +150,8 @@ def rule_accuracies(votes: DataFrame, names: list[str]) -> tuple[float, dict[str
     one row per combination of votes with its number of texts ``n``: at most
     three to the power of the rules, whatever the corpus. Each pass is one
     aggregate over it. The start assumes that good texts seldom break a rule
-    and that bad texts break about a third of them.
+    and that bad texts break about a third of them. The estimates stay within
+    ``SHARES``, ``ON_GOOD``, ``SURE`` and ``ON_BAD``.
     """
     share, right = 0.7, dict.fromkeys(names, (0.99, 0.3))
     for _ in range(PASSES):
@@ -144,13 +165,13 @@ def rule_accuracies(votes: DataFrame, names: list[str]) -> tuple[float, dict[str
         if not row["n"]:
             break
         before = [share, *(p for pair in right.values() for p in pair)]
-        share = min(0.99, max(0.5, row["good"] / row["n"]))
+        share = min(SHARES[1], max(SHARES[0], row["good"] / row["n"]))
         for k in names:
             up, down = row[f"{k}_up_good"], row[f"{k}_down_good"]
             bad_up, bad_down = row[f"{k}_up"] - up, row[f"{k}_down"] - down
             right[k] = (
-                min(0.999, max(0.6, (up + 9.9) / (up + down + 10))),
-                min(0.99, max(0.01, (bad_down + 3) / (bad_up + bad_down + 10))),
+                min(ON_GOOD[1], max(SURE.get(k.removeprefix("_"), ON_GOOD[0]), (up + 9.9) / (up + down + 10))),
+                min(ON_BAD[1], max(ON_BAD[0], (bad_down + 3) / (bad_up + bad_down + 10))),
             )
         after = [share, *(p for pair in right.values() for p in pair)]
         if max(abs(a - b) for a, b in zip(before, after, strict=True)) < 1e-4:
@@ -188,7 +209,7 @@ def judge(counted: DataFrame) -> DataFrame:
     return (
         voted.withColumns({"quality": posterior(share, right), "base_failed": base_failed()})
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
-        .drop("_common", *names.values())
+        .drop("_common", "_vowelless", "_latin", *names.values())
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -158,10 +159,35 @@ def test_quality_keeps_clean_texts_of_any_language_and_case(spark):
         "psów za wzgórzem; nad ranem wszystko zaczynało się od początku, spokojnie, powoli, jak zawsze tutaj bywało."
     )
     # Garbled text, made up for the test.
-    garbled = [" ".join(f"w{k}### v{k + n}%%%" for k in range(20)) for n in range(20)]
-    rows = [*enumerate([*garbled, *english * 20, russian, polish, english[0].upper()])]
-    counted = quality.text_counts(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id for r in quality.judge(counted).collect() if not r.kept} == set(range(20))
+    rng = random.Random(5)
+    consonants = [" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(60)) for _ in range(10)]
+    garbled = [" ".join(f"w{k}### v{k + n}%%%" for k in range(20)) for n in range(10)]
+    for copies in (20, 1):
+        rows = [*enumerate([*garbled, *consonants, *english * copies, russian, polish, english[0].upper()])]
+        counted = quality.text_counts(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.doc_id for r in quality.judge(counted).collect() if not r.kept} == set(range(20))
+
+
+def test_quality_of_mostly_bad_corpora(spark):
+    # Patterns of votes, made up for the test: nine in ten texts break the first rule.
+    votes = spark.createDataFrame([(1, 1, 1, 100), (-1, 1, 1, 600), (-1, -1, 1, 300)], "a int, b int, c int, n long")
+    share, _ = quality.rule_accuracies(votes, ["a", "b", "c"])
+    assert share < 0.3
+
+
+def test_quality_counts_match_brute_force(docs, empty):
+    for r in quality.text_counts(docs).collect():
+        text = texts()[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        written = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        often = collections.Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
+        assert (r.n_words, r.word_chars) == (len(words), sum(map(len, words)))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert r.n_dup_lines == len(written) - len(set(written))
+        assert r.n_repeat_words == len(repeated)
+    assert quality.judge(quality.text_counts(empty)).count() == 0
 
 
 def test_simhash_groups_match_all_pairs(docs, empty):
