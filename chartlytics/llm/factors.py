@@ -119,7 +119,8 @@ def drop_repeats(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
 
     Null texts become empty and have no words. Rows that repeat both id and text
     are one document and are treated alike; rows that share an id only are
-    ordered by a hash of their text. Null ids count as smallest.
+    ordered by a hash of their text. Null ids count as smallest. Ids must be
+    whole numbers.
     """
     rows = keyed(docs.drop("n_words", "n_removed"), id_col, text_col)
     spans = repeated_factors(rows, width, id_col, text_col).select("row", "start", "end")

@@ -107,8 +107,11 @@ def common_lines(docs: DataFrame, min_docs: int, text_col: str) -> DataFrame:
     return counted.groupBy("line").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs)
 
 
-def line_index(lines: DataFrame) -> DataFrame:
-    """One row per shard of ``lines`` with its packed ``LineTable`` and its size in bytes."""
+def line_index(lines: DataFrame) -> tuple[DataFrame, int]:
+    """One row per shard of ``lines`` with its packed ``LineTable``, and the number of shards.
+
+    The upper half of a line's hash, modulo that number, tells its shard.
+    """
     lines = saved(lines, "common-lines")
     shards = max(1, -(-lines.count() // SHARD_LINES))
 
@@ -119,12 +122,8 @@ def line_index(lines: DataFrame) -> DataFrame:
         return pa.table(row | {"prints": [prints], "counts": [counts]})
 
     schema = "shard long, bits binary, sizes array<long>, prints binary, counts binary"
-    return saved(
-        lines.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(build, schema),
-        "line-index",
-    )
+    dealt = lines.withColumn("shard", F.shiftrightunsigned("line", 32) % shards)
+    return saved(dealt.groupBy("shard").applyInArrow(build, schema), "line-index"), shards
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int, text_col: str = "text") -> DataFrame:
@@ -140,7 +139,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int, text_col: str = "text") ->
     line) and ``n_dropped``, replacing columns of these names. Null texts
     become empty. Repeated rows count as separate documents.
     """
-    index = line_index(common_lines(docs, min_docs, text_col))
+    index, count = line_index(common_lines(docs, min_docs, text_col))
     weight = F.length("bits") * 9 + F.length("prints") + F.length("counts")
     sizes = index.agg(F.sum(weight)).first()[0] or 0
     passes = max(1, -(-sizes // PASS_BYTES))
@@ -149,24 +148,36 @@ def drop_common_lines(docs: DataFrame, min_docs: int, text_col: str = "text") ->
     )
     for k in range(passes):
         shards = {r.shard: r[1:] for r in index.filter(F.pmod("shard", F.lit(passes)) == k).collect()}
-        kept = probed(kept if k == 0 else saved(kept, "line-pass"), shards, text_col)
+        kept = probed(kept if k == 0 else saved(kept, "line-pass"), shards, count, text_col)
     return kept
 
 
-def probed(docs: DataFrame, packed: dict[int, tuple], text_col: str) -> DataFrame:
-    """``docs`` without the lines found in the given shards of the index."""
-    shared = docs.sparkSession.sparkContext.broadcast(list(packed.values()))
+def found_in(tables: dict[int, LineTable], hashes: np.ndarray, count: int) -> np.ndarray:
+    """Whether each line is in the table of its shard, of ``count`` shards; lines of shards not given are not."""
+    shards = (hashes >> np.uint64(32)) % np.uint64(count)
+    order = np.argsort(shards, kind="stable")
+    present, firsts = np.unique(shards[order], return_index=True)
+    found = np.zeros(len(hashes), bool)
+    for shard, rows in zip(present.tolist(), np.split(order, firsts[1:]), strict=True):
+        if shard in tables:
+            found[rows] = tables[shard].count(hashes[rows]) > 0
+    return found
+
+
+def probed(docs: DataFrame, packed: dict[int, tuple], count: int, text_col: str) -> DataFrame:
+    """``docs`` without the lines found in the given shards of the index, which has ``count``."""
+    shared = docs.sparkSession.sparkContext.broadcast(packed)
     schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [LineTable.unpacked(*map(lambda x: x if isinstance(x, list) else bytes(x), t)) for t in shared.value]
+        tables = {
+            shard: LineTable.unpacked(*(x if isinstance(x, list) else bytes(x) for x in table))
+            for shard, table in shared.value.items()
+        }
         for batch in slices(batches, text_col):
             texts = [t or "" for t in batch.column(text_col).to_pylist()]
             hashes = [line_hashes(t) for t in texts]
-            every = np.concatenate(hashes)
-            common = np.zeros(len(every), bool)
-            for table in tables:
-                common |= table.count(every) > 0
+            common = found_in(tables, np.concatenate(hashes), count)
             sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
             flags = np.split(common, np.cumsum(sizes)[:-1])
             dropped = np.fromiter((f.sum() for f in flags), np.int64, len(flags))

@@ -130,7 +130,8 @@ def drop_repeated_strings(docs: DataFrame, width: int, id_col: str = "doc_id", t
     ``n_spans``, the number of removed runs, replacing columns of these names.
 
     Null texts count as empty. Repeated rows are separate texts, so they lose
-    what they share if it is long enough.
+    what they share if it is long enough. Ids must be whole numbers, and
+    ``width`` at least 32.
     """
     rows = keyed(docs.drop("kept", "n_bytes", "n_removed", "n_spans"), id_col, text_col)
     marked = with_spans(rows, repeated_strings(rows, width, id_col, text_col))

@@ -34,7 +34,8 @@ def texts() -> dict[int, str | None]:
     words = ["the", "Of", "été", "漢字", "a,", "house", "tree.", "sun", "###", "moon"]
     made = {k: " ".join(rng.choice(words) for _ in range(rng.randint(1, 120))) for k in range(40)}
     passage = " ".join(rng.choice(words) for _ in range(60))
-    made |= {k: f"{made[k]}\n{passage}\nShared line \n{made[k - 1][:50]}" for k in range(5, 25)}
+    shared = "Shared line \nUp\nand down\nagain"
+    made |= {k: f"{made[k]}\n{passage}\n{shared}\n{made[k - 1][:50]}" for k in range(5, 25)}
     made |= {40: None, 41: "", 42: " \n\t\n", 43: made[7], 44: made[7], 45: "x" * 900, 46: "tiny"}
     return made
 
@@ -219,7 +220,11 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert sharding.byte_shards(empty, 4).count() == 0
 
 
-def test_common_lines_go(docs, empty):
+@pytest.mark.parametrize(("shard_lines", "pass_bytes"), [(lines.SHARD_LINES, lines.PASS_BYTES), (1, 100)])
+def test_common_lines_go(docs, empty, shard_lines, pass_bytes, monkeypatch):
+    """Also where the index has many shards and takes several passes."""
+    monkeypatch.setattr(lines, "SHARD_LINES", shard_lines)
+    monkeypatch.setattr(lines, "PASS_BYTES", pass_bytes)
     def key(line: str) -> bytes:
         return line.encode().strip(lines.SPACE).lower()
 
