@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
+from pyspark.sql import functions as F
 
-from chartlytics.operators import features, profile, timeseries
+from chartlytics.operators import features, models, profile, timeseries
 from chartlytics.session import new_run_dir
 from chartlytics.sources import feed
 from helpers import raw_rows
@@ -71,3 +73,16 @@ def test_release_dates_are_looked_up_once_per_track(spark):
     releases = spark.createDataFrame([("a", dt.date(2020, 1, 1))], "track_id string, release_date date")
     out = features.release_gap_days(entries, releases)
     assert sorted((r.market, r.id, r.gap_days) for r in out.collect()) == [("m", "a", 4), ("m", "a", 4), ("m", "b", None), ("n", "a", 4)]
+
+
+def test_all_folds_are_fitted_at_once(spark):
+    together = threading.Barrier(5, timeout=60)
+
+    def fitter(name, train, test):
+        together.wait()
+        return test.select("label", F.lit(1).alias("prediction"), F.lit(0.5).alias("score")), None
+
+    rows = spark.createDataFrame([(float(k % 2),) for k in range(4)], "label double")
+    saved, failures = models.save_predictions([("decision_tree", k, rows, rows) for k in range(1, 6)], fitter)
+    assert failures == []
+    assert saved.count() == 20
