@@ -75,6 +75,16 @@ def test_release_dates_are_looked_up_once_per_track(spark):
     assert sorted((r.market, r.id, r.gap_days) for r in out.collect()) == [("m", "a", 4), ("m", "a", 4), ("m", "b", None), ("n", "a", 4)]
 
 
+def test_rows_of_a_task_stay_bounded_as_the_feed_grows(spark, monkeypatch):
+    monkeypatch.setattr(feed, "TASK_ROWS", 10)
+    raw = raw_rows(spark, [{"id": f"t{k}", "artist": "A", "date": "2020-01-01", "rank": 1 + k % 200} for k in range(1000)])
+    clean = feed.read_clean_credits(spark, feed.ingest_chart_feed(raw, new_run_dir(spark, "test_tasks")))
+    for valid in (feed.valid_credits(raw), clean):
+        tasks = valid.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert sum(t["count"] for t in tasks) == 1000
+        assert max(t["count"] for t in tasks) < 50
+
+
 def test_all_folds_are_fitted_at_once(spark):
     together = threading.Barrier(5, timeout=60)
 
