@@ -53,9 +53,11 @@ def changed_tracks(before: DataFrame, late: DataFrame, releases_before: DataFram
     return tied.unionByName(redated).unionByName(everywhere).distinct()
 
 
-def refreshed_features(old: DataFrame, tracks: DataFrame, valid: DataFrame, releases: DataFrame) -> DataFrame:
-    """The feature table ``old`` with the rows of ``tracks`` computed again from all ``valid`` rows."""
-    fresh = prepare_chart_features(valid, releases, tracks=tracks)
+def refreshed_features(
+    old: DataFrame, tracks: DataFrame, valid: DataFrame, releases: DataFrame, entries: DataFrame | None = None
+) -> DataFrame:
+    """The feature table ``old`` with the rows of ``tracks`` computed again from all ``valid`` rows and their ``entries``."""
+    fresh = prepare_chart_features(valid, releases, tracks=tracks, entries=entries)
     kept = old.join(tracks, ["market", "id"], "left_anti")
     # Rows kept from before have none of the continents that are new.
     columns = [F.col(c) if c in old.columns else F.lit(False).alias(c) for c in fresh.columns]

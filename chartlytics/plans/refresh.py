@@ -32,12 +32,21 @@ def valid_rows(spark: SparkSession, version: FeatureVersion) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).repartition("market", "id").dropDuplicates(["market", "id", "src_pos"])
 
 
+def written_entries(spark: SparkSession, valid: DataFrame, path: str) -> DataFrame:
+    """The chart entries behind the features of ``valid`` rows, found once and written at ``path``."""
+    entries = FE.model_entries(valid)
+    entries.write.parquet(path)
+    return spark.read.schema(entries.schema).parquet(path)
+
+
 def first_version(spark: SparkSession, credits: DataFrame, crawls: DataFrame) -> FeatureVersion:
     """Compute the feature table from raw chart rows and release crawls, and write it with its inputs."""
     run = new_run_dir(spark, "features")
     clean = feed.ingest_chart_feed(credits, f"{run}/credits")
     dates = releases.write_release_table(releases.upsert_release_dates(crawls), f"{run}/releases")
-    prepared = FE.prepare_chart_features(feed.read_clean_credits(spark, clean), releases.read_release_table(spark, dates))
+    valid = feed.read_clean_credits(spark, clean)
+    entries = written_entries(spark, valid, f"{run}/entries")
+    prepared = FE.prepare_chart_features(valid, releases.read_release_table(spark, dates), entries=entries)
     return FeatureVersion((clean,), dates, FE.write_prepared_features(prepared, f"{run}/prepared"))
 
 
@@ -56,7 +65,9 @@ def next_version(spark: SparkSession, last: FeatureVersion, credits: DataFrame,
     refresh.changed_tracks(valid_rows(spark, last), late, old_dates, release).write.parquet(f"{run}/tracks")
     tracks = spark.read.schema("market string, id string").parquet(f"{run}/tracks")
     old = FE.read_prepared_features(spark, last.prepared)
-    FE.write_prepared_features(refresh.refreshed_features(old, tracks, valid_rows(spark, new), release), new.prepared)
+    valid = valid_rows(spark, new)
+    entries = written_entries(spark, valid, f"{run}/entries")
+    FE.write_prepared_features(refresh.refreshed_features(old, tracks, valid, release, entries), new.prepared)
     return new, tracks
 
 

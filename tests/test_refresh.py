@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlytics.operators.entries import ENTRY_KEYS
-from chartlytics.operators.features import read_prepared_features
+from chartlytics.operators.features import model_entries, prepare_chart_features, read_prepared_features
 from chartlytics.operators.refresh import table_changes
 from chartlytics.plans import modeling, refresh
 from chartlytics.sources import feed, releases
@@ -65,3 +65,12 @@ def test_fold_jobs_take_a_written_table(spark, small, monkeypatch):
     monkeypatch.setattr(refresh, "first_version", None)
     folds = modeling.expanding_row_folds(spark, small, table)
     assert folds.select("fold").distinct().count() == 5
+
+
+def test_features_are_made_from_entries_that_were_written(spark, odd, tmp_path):
+    valid = feed.valid_credits(feed.chart_credits(spark, odd))
+    dates = releases.upsert_release_dates(releases.track_releases(spark, odd))
+    entries = refresh.written_entries(spark, valid, str(tmp_path / "entries"))
+    assert same_rows(rows(entries, ENTRY_KEYS), rows(model_entries(valid), ENTRY_KEYS))
+    few = entries.orderBy(*ENTRY_KEYS).limit(3).persist()
+    assert same_rows(rows(prepare_chart_features(valid, dates, entries=few), ENTRY_KEYS), rows(few, ENTRY_KEYS))
